@@ -62,11 +62,12 @@ def monetary_aggregates(obs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     """Monetary base and M2 on dates holding both, their ratio and growth."""
     pairs = pair_series(obs, (catalog.MONETARY_BASE, "base_monetaria"), (catalog.M2, "m2"), keys)
     base, m2 = F.col("base_monetaria"), F.col("m2")
+    tiebreak = ("base_monetaria", "m2")
     return pairs.select(
         *keys, "fecha", "base_monetaria", "m2",
         ratio(m2, base).alias("multiplicador_monetario"),
-        pct_change(base, lag_rows("base_monetaria", growth_rows, keys)).alias("var_bm_30d_pct"),
-        pct_change(m2, lag_rows("m2", growth_rows, keys)).alias("var_m2_30d_pct"),
+        pct_change(base, lag_rows("base_monetaria", growth_rows, keys, tiebreak)).alias("var_bm_30d_pct"),
+        pct_change(m2, lag_rows("m2", growth_rows, keys, tiebreak)).alias("var_m2_30d_pct"),
     )
 
 
@@ -106,7 +107,8 @@ def private_credit(obs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
         share_of_total(F.col("personales"), total).alias("pct_personales"),
         share_of_total(F.col("tarjeta_credito"), total).alias("pct_tarjeta_credito"),
         share_of_total(F.col("estimado_me"), total).alias("pct_estimado_me"),
-        pct_change(total, lag_rows("total_mn_y_me", growth_rows, keys)).alias("var_total_30d_pct"),
+        pct_change(total, lag_rows("total_mn_y_me", growth_rows, keys, ("total_mn_y_me",)))
+        .alias("var_total_30d_pct"),
     )
 
 

@@ -70,15 +70,22 @@ def pivot_max(obs: DataFrame, names_and_aliases: Sequence[tuple[str, str]],
     return dated(select_series_set(obs, names)).groupBy(*keys, "fecha").agg(*columns)
 
 
-def date_window(keys: Sequence[str] = DEFAULT_KEYS):
-    """Rows of one entity in date order."""
-    return Window.partitionBy(*keys).orderBy("fecha")
+def date_window(keys: Sequence[str] = DEFAULT_KEYS, tiebreak: Sequence[str] = ()):
+    """Rows of one entity in date order.
+
+    ``tiebreak`` columns (ascending, NULLs first) order rows that share a
+    date, so that a rerun, or a task retried after a lost executor, sees the
+    same order and produces the same values.
+    """
+    return Window.partitionBy(*keys).orderBy(
+        "fecha", *[F.col(c).asc_nulls_first() for c in tiebreak])
 
 
-def lag_rows(column: str | Column, rows: int, keys: Sequence[str] = DEFAULT_KEYS) -> Column:
+def lag_rows(column: str | Column, rows: int, keys: Sequence[str] = DEFAULT_KEYS,
+             tiebreak: Sequence[str] = ()) -> Column:
     """The value ``rows`` rows earlier in date order within the entity.
 
     Counts rows, not days: a missing date shifts it, and a NULL value is
     returned as it is rather than skipped.
     """
-    return F.lag(column, rows).over(date_window(keys))
+    return F.lag(column, rows).over(date_window(keys, tiebreak))
