@@ -3,12 +3,12 @@
 A paged body is usable when it parses as a JSON object carrying both
 ``metadata`` and ``results``; a quote body is usable when it is a JSON array.
 Used bodies that are not usable must stop a load rather than be skipped, so
-``require_usable`` turns the check into a task failure inside the plan.
+``exploded_checked`` turns the check into a task failure inside the plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.schemas import CORRUPT_FIELD, PAGED_RESPONSE, QUOTE_RESPONSE
@@ -53,12 +53,25 @@ def parse_quote_body(body: Column) -> Column:
     return F.from_json(body, QUOTE_RESPONSE)
 
 
-def require_usable(usable: Column, what: str, body_id: Column) -> Column:
-    """A filter condition that fails the task on an unusable used body.
+def exploded_checked(bodies: DataFrame, usable: Column, elements: Column, what: str) -> DataFrame:
+    """One row per array element of each body, failing on an unusable body.
 
-    ``raise_error`` runs inside the JVM plan, so a bad body stops the job at
-    the first action, before anything is written.
+    ``elements`` is the array to flatten; each element lands in ``_element``,
+    and the body text is dropped. The usability flag and the array are
+    computed once per body, before the flatten. The flatten is an outer
+    ``posexplode``, so an unusable body still yields one row; its position is
+    replaced by ``raise_error``, which fails the task when that row is read.
+    The check rides on the exploded rows rather than on a filter of the
+    bodies, so Catalyst cannot move it below the choice of the latest body
+    per request, where superseded bodies would trip it. ``raise_error`` runs
+    inside the JVM plan: a bad body stops the job at its first action, before
+    anything is written.
     """
-    return F.when(usable, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit(f"unusable {what} body_id="), body_id.cast("string")))
-    )
+    per_body = bodies.withColumn("_usable", usable)
+    per_body = per_body.withColumn("_elements", F.when(F.col("_usable"), elements))
+    keep = [c for c in per_body.columns if c not in ("body", "parsed", "_elements")]
+    flat = per_body.select(*keep, F.posexplode_outer("_elements").alias("_pos", "_element"))
+    message = F.concat(F.lit(f"unusable {what} body_id="), F.col("body_id").cast("string"))
+    position = F.when(F.col("_usable"), F.col("_pos")).otherwise(F.raise_error(message))
+    return (flat.withColumn("_pos", position).where(F.col("_pos").isNotNull())
+                .drop("_usable", "_pos"))
