@@ -7,6 +7,11 @@ batch is kept, and a row with a NULL date (which equals nothing) is appended
 on every run. Reruns of the same batch therefore add nothing but NULL-date
 rows. The table supports one writer at a time.
 
+Each append writes one segment: a partition folder ``load_segment=<id>``
+below the table folder. A batch load names its segment uniquely, so every
+load adds rows; a stream names it after the micro-batch, so a replayed
+micro-batch overwrites its own earlier attempt instead of adding to it.
+
 A table may also name read-only seed tables: Parquet datasets whose rows
 belong to it but live elsewhere, for instance a snapshot taken before the
 table was moved to a writable location. Reads take the seeds and the folder
@@ -15,6 +20,7 @@ together; appends go to the folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,9 +28,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from macroseries.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, OBSERVATIONS
 from macroseries.session import path_exists, shared_dir
 
+SEGMENT_COLUMN = "load_segment"
+SEGMENTED = T.StructType(OBSERVATIONS.fields + [T.StructField(SEGMENT_COLUMN, T.StringType())])
+
 # Batches with at most this many rows have their keys broadcast, so the
 # stored table is probed where it is read, without a shuffle of its rows.
 BROADCAST_BATCH_ROWS = 1_000_000
@@ -41,16 +52,41 @@ class ObservationStore:
     def paths(self) -> tuple[str, ...]:
         return (*self.seeds, self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table with its declared schema, as stored now."""
-        return spark.read.schema(OBSERVATIONS).parquet(*self.paths())
+    def read(self, spark: SparkSession, without_segment: str | None = None) -> DataFrame:
+        """The whole table with its declared schema, as stored now.
+
+        ``without_segment`` leaves one segment out; the filter on the
+        partition column prunes its folder from the scan.
+        """
+        own = spark.read.schema(SEGMENTED).parquet(self.path)
+        if without_segment is not None:
+            own = own.where(F.col(SEGMENT_COLUMN).isNull()
+                            | (F.col(SEGMENT_COLUMN) != F.lit(without_segment)))
+        own = own.drop(SEGMENT_COLUMN)
+        if not self.seeds:
+            return own
+        return spark.read.schema(OBSERVATIONS).parquet(*self.seeds).unionByName(own)
+
+    def segment_path(self, segment: str) -> str:
+        return f"{self.path}/{SEGMENT_COLUMN}={segment}"
+
+    def write_segment(self, rows: DataFrame, segment: str) -> None:
+        """Write ``rows`` as the segment ``segment``, replacing an earlier
+        write of the same segment. Columns are written by name."""
+        rows.select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(self.segment_path(segment))
+
+    def read_segments(self, spark: SparkSession, prefix: str) -> DataFrame:
+        """Rows of the segments whose id starts with ``prefix``."""
+        return (spark.read.schema(SEGMENTED).parquet(self.path)
+                .where(F.col(SEGMENT_COLUMN).startswith(prefix)).drop(SEGMENT_COLUMN))
 
 
 def init_observation_table(spark: SparkSession, store: ObservationStore) -> DataFrame:
     """Create the table's folder, empty, when it does not exist; leave an
     existing table untouched. Returns the table's rows."""
     if not path_exists(spark, store.path):
-        spark.createDataFrame([], OBSERVATIONS).write.mode("errorifexists").parquet(store.path)
+        (spark.createDataFrame([], SEGMENTED).write.mode("errorifexists")
+         .partitionBy(SEGMENT_COLUMN).parquet(store.path))
     return store.read(spark)
 
 
@@ -123,7 +159,7 @@ def append_unseen(spark: SparkSession, store: ObservationStore, batch: DataFrame
                                         (stats["lo"], stats["hi"]), broadcast_rows))
     count = new_rows.count()
     if count:
-        new_rows.select(*OBSERVATION_COLUMNS).write.mode("append").parquet(store.path)
+        store.write_segment(new_rows, f"load-{uuid.uuid4().hex}")
     return AppendResult(new_rows, count)
 
 
@@ -149,7 +185,8 @@ def staging_view_sql(paths: Sequence[str]) -> str:
     """SQL of the staging view: renamed and typed columns over the table's
     Parquet paths. Spark stores a SQL view as text and plans it again on each
     read, so the view lists the table's files anew and reflects appends."""
-    reads = [f"SELECT * FROM parquet.`{p}`" for p in paths]
+    columns = ", ".join(OBSERVATION_COLUMNS)
+    reads = [f"SELECT {columns} FROM parquet.`{p}`" for p in paths]
     source = " UNION ALL ".join(reads)
     return ("SELECT variable AS nombre_variable, entity, CAST(fecha AS DATE) AS fecha, "
             "CAST(valor AS DOUBLE) AS valor, CAST(ingested_at AS TIMESTAMP_NTZ) AS cargado_en "

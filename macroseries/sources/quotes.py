@@ -53,14 +53,24 @@ def decode_quote_json(quote_bodies: DataFrame) -> DataFrame:
         "body_id", "date", "source", "value_sell", "value_buy")
 
 
-def parallel_quotes(quote_records: DataFrame, load_runs: DataFrame) -> DataFrame:
-    """Parallel-market selling prices within each run's lookback."""
-    runs = load_runs.select("run_id", quote_cutoff(F.col("as_of"), F.col("days")).alias("cutoff"))
+def parallel_records(quote_records: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Records the load keeps (source exactly ``Blue``, dated at or after the
+    run's cutoff), with their columns, the run's ``as_of``, and the load
+    columns ``variable``, ``fecha`` and ``valor``."""
+    runs = load_runs.select("run_id", "as_of",
+                            quote_cutoff(F.col("as_of"), F.col("days")).alias("cutoff"))
     kept = quote_records.join(runs, "run_id").where(
         (F.col("source") == F.lit(catalog.PARALLEL_SOURCE))
         & (midnight(F.col("date")) >= F.col("cutoff")))
-    return kept.select("run_id", F.lit(catalog.PARALLEL_RATE).alias("variable"), "entity",
-                       F.col("date").alias("fecha"), F.col("value_sell").alias("valor"))
+    return (kept.withColumn("variable", F.lit(catalog.PARALLEL_RATE))
+                .withColumn("fecha", F.col("date"))
+                .withColumn("valor", F.col("value_sell")))
+
+
+def parallel_quotes(quote_records: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Parallel-market selling prices within each run's lookback."""
+    return parallel_records(quote_records, load_runs).select(
+        "run_id", "variable", "entity", "fecha", "valor")
 
 
 def quote_feed_rows(quote_bodies: DataFrame, load_runs: DataFrame) -> DataFrame:
