@@ -69,10 +69,7 @@ def _ingest(spark: SparkSession, data_dir: str, job: str, name: str, schema, app
     folder = new_run_dir(spark, job)
     table = ObservationStore(f"{folder}/observations", (tables.table_path(data_dir, "observations"),))
     init_observation_table(spark, table)
-    query = (_stream(spark, data_dir, name, schema).writeStream
-             .foreachBatch(apply(table)).option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_to_end(query)
+    ingest.run_ingest(_stream(spark, data_dir, name, schema), apply(table), f"{folder}/checkpoint")
     return table.read_segments(spark, ingest.SEGMENT_PREFIX)
 
 

@@ -26,6 +26,7 @@ from macroseries.operators import store
 from macroseries.operators.store import ObservationStore
 from macroseries.schemas import OBSERVATION_KEY
 from macroseries.sources import paged, quotes
+from macroseries.streaming.common import run_to_end
 
 SEGMENT_PREFIX = "stream-"
 
@@ -78,3 +79,12 @@ def quote_ingest_batch(table: ObservationStore, load_runs: DataFrame):
                            F.col("as_of").alias("ingested_at"), "fetched_at", "body_id")
         append_first_deliveries(table, rows, batch_id)
     return apply
+
+
+def run_ingest(stream: DataFrame, apply, checkpoint: str) -> None:
+    """Run an ingestion stream until its input is consumed. ``apply`` is the
+    micro-batch function; ``checkpoint`` records the files already applied,
+    so a later run over the same folder applies only new files."""
+    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    run_to_end(query)
