@@ -8,9 +8,12 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +77,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python in tasks (Pandas functions) need the package on the
+    executors. When the application was not submitted with it in
+    ``--py-files`` and the shared folder is a local path (local mode), the
+    package is zipped into the shared folder and added with ``addPyFile``;
+    on a cluster, ship it with ``--py-files`` at submit time.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    _SHIPPED.add(sc.applicationId)
+    if "macroseries" in (sc.getConf().get("spark.submit.pyFiles") or ""):
+        return
+    folder = shared_dir(spark)
+    if "://" in folder and not folder.startswith("file:"):
+        return
+    local = folder.removeprefix("file:")
+    package = Path(__file__).resolve().parent
+    target = Path(local) / "macroseries" / "pyfiles" / sc.applicationId / "macroseries.zip"
+    target.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(target, "w") as archive:
+        for path in package.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                archive.write(path, os.path.join("macroseries", path.relative_to(package)))
+    sc.addPyFile(str(target))

@@ -131,3 +131,21 @@ def out_of_window_rows(page_bodies: DataFrame, series_ids: DataFrame) -> DataFra
                | (F.col("fecha") > iso_date(F.col("hasta"))))
     return with_series_names(rows.where(outside), series_ids).select(
         "run_id", "variable", "entity", "fecha", "valor")
+
+
+def pending_page_requests(needed_first_pages: DataFrame, page_bodies: DataFrame) -> DataFrame:
+    """Page requests a run still lacks a usable response for.
+
+    ``needed_first_pages`` holds offset 0 of every request the run must make
+    (run_id, series_id, entity, desde, hasta). The further pages come from
+    the reported count of each request's latest usable first page. A needed
+    page is pending when the run holds no usable body for it.
+    """
+    key = ["run_id", "series_id", "entity", "desde", "hasta"]
+    bodies = page_bodies.join(needed_first_pages.select(*key).distinct(), key, "left_semi")
+    planned = page_plan(bodies).select(*key, "page_offset")
+    needed = (needed_first_pages.select(*key, F.lit(0).alias("page_offset"))
+              .unionByName(planned).distinct())
+    usable = usable_bodies(bodies).select(*key, "page_offset")
+    return (needed.join(usable, [*key, "page_offset"], "left_anti")
+            .withColumn("page_limit", F.lit(PAGE_LIMIT)))

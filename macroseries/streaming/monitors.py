@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from macroseries import catalog
 from macroseries.functions import pct_change
+from macroseries.session import ship_package
 from macroseries.streaming.common import changelog_writer, day_start, event_time
 
 SERIES_COUNTS = T.StructType([
@@ -138,6 +139,7 @@ def flag_late_rows(stream: DataFrame, tolerance_days: int = 7) -> DataFrame:
     at earlier load times, for their series and entity. Rows without series
     name or date are never late. Keyed state per series and entity holds
     three numbers, so it stays small however long the history."""
+    ship_package(stream.sparkSession)
     rows = stream.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull())
     return rows.groupBy("variable", "entity").applyInPandasWithState(
         late_row_flagger(tolerance_days), LATE_ROWS, LATE_STATE, "append",
