@@ -71,17 +71,16 @@ def _unpivot_counts(one_row: DataFrame, model: str, checks: Sequence[tuple[str,
     """Turn a one-row frame of failure counts into report rows.
 
     ``checks`` holds (count column, report column name, check name, severity).
+    All rows come from one ``inline`` over the single input row, so the
+    aggregation behind ``one_row`` runs once, not once per check.
     """
-    pieces = [
-        one_row.select(F.lit(model).alias("model"), F.lit(column_name).alias("column_name"),
-                       F.lit(check).alias("check_name"), F.lit(severity).alias("severity"),
-                       F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias("failures"))
+    rows = [
+        F.struct(F.lit(model).alias("model"), F.lit(column_name).alias("column_name"),
+                 F.lit(check).alias("check_name"), F.lit(severity).alias("severity"),
+                 F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias("failures"))
         for count_col, column_name, check, severity in checks
     ]
-    out = pieces[0]
-    for piece in pieces[1:]:
-        out = out.unionByName(piece)
-    return out
+    return one_row.select(F.inline(F.array(*rows)))
 
 
 def _staging_counts(staging: DataFrame) -> DataFrame:
