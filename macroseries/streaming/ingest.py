@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.operators import store
@@ -33,11 +33,17 @@ SEGMENT_PREFIX = "stream-"
 
 def first_delivery(rows: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
     """All rows of each key from the earliest-fetched response carrying it
-    (ties by response id); rows with a NULL date are all kept."""
-    first = F.min(F.struct("fetched_at", "body_id")).over(Window.partitionBy(*key))
-    dated = (rows.where(F.col("fecha").isNotNull()).withColumn("_first", first)
-             .where(F.struct("fetched_at", "body_id") == F.col("_first")).drop("_first"))
-    return dated.unionByName(rows.where(F.col("fecha").isNull()))
+    (ties by response id); rows with a NULL date are all kept.
+
+    The winning response of each key is a grouped ``min_by``, which Spark
+    combines map-side, and the rows are kept with a semi-join on key and
+    response, so many copies of one key never have to meet in one task.
+    """
+    dated = rows.where(F.col("fecha").isNotNull())
+    winners = dated.groupBy(*key).agg(
+        F.min_by("body_id", F.struct("fetched_at", "body_id")).alias("body_id"))
+    kept = dated.join(winners, [*key, "body_id"], "left_semi")
+    return kept.unionByName(rows.where(F.col("fecha").isNull()))
 
 
 def stamped_page_rows(bodies: DataFrame, load_runs: DataFrame, series_ids: DataFrame) -> DataFrame:
