@@ -29,6 +29,10 @@ CREDIT_COMPONENTS = (
 # The monthly series; gap reports skip it because monthly dates are 28-31 days apart.
 MONTHLY_SERIES = ("expectativas_inflacion_rem",)
 
+# The series published every calendar day, weekends included. Series in
+# neither list are published on business days (Monday to Friday).
+DAILY_SERIES = ("tipo_cambio_mayorista",)
+
 # Series names the staging check accepts (exact text). It includes
 # tasa_politica_monetaria, which no loader fetches.
 ACCEPTED_SERIES = (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from macroseries import catalog
 from macroseries.functions import pct_change, share_of_total
+from macroseries.functions import dates as calendars
 from macroseries.functions.numeric import exact_mean_of_round2
 from macroseries.operators import marts as mart_ops
 from macroseries.operators.series import (
@@ -203,6 +204,43 @@ def coverage_gaps(obs: DataFrame, series: Sequence[str], min_days: int = 7) -> D
                                                      "days")
 
 
+def series_calendar(variable) -> F.Column:
+    """The publication calendar of a series name."""
+    return (F.when(variable.isin(list(catalog.DAILY_SERIES)), F.lit(calendars.DAILY))
+             .when(variable.isin(list(catalog.MONTHLY_SERIES)), F.lit(calendars.MONTH_END))
+             .otherwise(F.lit(calendars.BUSINESS_DAY)))
+
+
+def entity_series_coverage(obs: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per series and entity holding a dated row of it: how complete the
+    stored history is against the series' publication calendar.
+
+    Counts distinct stored dates, those on the calendar, and the calendar
+    dates from the first to the last stored date; the difference is the
+    number of missing dates, and the share is ``completeness_pct``. Dates are
+    made distinct by a grouping that Spark combines map-side, and the
+    expected count is a closed form of the two end dates, so no list of
+    dates is ever built.
+    """
+    keys = ("variable", "entity")
+    dates = dated(select_series_set(obs, series)).select(*keys, "fecha").distinct()
+    calendar = series_calendar(F.col("variable"))
+    per = (dates.withColumn("calendar", calendar).groupBy(*keys, "calendar").agg(
+        F.min("fecha").alias("first_fecha"),
+        F.max("fecha").alias("last_fecha"),
+        F.count(F.lit(1)).alias("stored_dates"),
+        F.count_if(calendars.on_calendar(F.col("fecha"), F.col("calendar"))).alias("on_calendar")))
+    expected = calendars.calendar_dates_between(F.col("first_fecha"), F.col("last_fecha"),
+                                                F.col("calendar")).cast("long")
+    return per.select(
+        *keys, "calendar", "first_fecha", "last_fecha", "stored_dates",
+        expected.alias("expected_dates"),
+        (expected - F.col("on_calendar")).alias("missing_dates"),
+        (F.col("stored_dates") - F.col("on_calendar")).alias("off_calendar_dates"),
+        share_of_total(F.col("on_calendar").cast("double"), expected.cast("double"))
+        .alias("completeness_pct"))
+
+
 def backfill_hole_plan(obs: DataFrame, series_ids: DataFrame, as_of: date,
                        lookback_days: int = 45, min_days: int = 7) -> DataFrame:
     """One historical request per hole that starts before the incremental

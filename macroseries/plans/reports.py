@@ -134,6 +134,12 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.coverage_gaps(_obs(spark, data_dir), names)
 
 
+def entity_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog series and entity: stored dates against its publication calendar."""
+    names = catalog_series(tables.series_catalog(spark, data_dir))
+    return analytics.entity_series_coverage(_obs(spark, data_dir), names)
+
+
 def backfill_hole_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical requests for holes the incremental window can no longer reach."""
     ids = paged_series_ids(tables.series_catalog(spark, data_dir)).where(
