@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries import catalog
-from macroseries.functions import pct_change, share_of_total
+from macroseries.functions import pct_change, ratio, share_of_total
 from macroseries.functions import dates as calendars
 from macroseries.functions.numeric import exact_mean_of_round2
 from macroseries.operators import marts as mart_ops
@@ -139,6 +139,43 @@ def negative_residual_history(obs: DataFrame) -> DataFrame:
         F.min("estimado_me").alias("worst_residual")))
 
 
+SPIKE_FACTOR = 5.0
+
+
+def credit_component_outliers(obs: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Loan component values out of line with their neighbouring dates.
+
+    Per component, entity and date the value is the largest non-NULL one,
+    as in the credit table. A value is reported when it is at least
+    ``factor`` times both the previous and the next stored value of the same
+    component and entity (both positive), the shape a misplaced decimal
+    leaves. ``jump`` is the value over the larger neighbour, and
+    ``negative_residual`` tells whether the date fails the components-within-
+    total check, which such a spike explains.
+
+    The neighbour window runs over one row per stored date of a component
+    and entity, so its size is bounded by the calendar, not by row copies.
+    """
+    keys = ("variable", "entity")
+    names = [name for name, _ in catalog.CREDIT_COMPONENTS]
+    per_date = (dated(select_series_set(obs, names)).groupBy(*keys, "fecha")
+                .agg(F.max("valor").alias("valor")))
+    by_date = Window.partitionBy(*keys).orderBy("fecha")
+    around = per_date.select(*keys, "fecha", "valor",
+                             F.lag("valor").over(by_date).alias("prev_valor"),
+                             F.lead("valor").over(by_date).alias("next_valor"))
+    neighbour = F.greatest(F.col("prev_valor"), F.col("next_valor"))
+    spikes = around.where((F.col("prev_valor") > 0) & (F.col("next_valor") > 0)
+                          & (F.col("valor") >= F.lit(factor) * neighbour))
+    failing = (mart_ops.credit_rows(obs).where(F.col("estimado_me") < 0)
+               .select("entity", "fecha").distinct()
+               .withColumn("negative_residual", F.lit(True)))
+    return spikes.join(failing, ["entity", "fecha"], "left").select(
+        *keys, "fecha", "valor", "prev_valor", "next_valor",
+        ratio(F.col("valor"), neighbour).alias("jump"),
+        F.coalesce(F.col("negative_residual"), F.lit(False)).alias("negative_residual"))
+
+
 def component_completeness(obs: DataFrame) -> DataFrame:
     """Per entity: credit dates, dates with a missing component, and how
     often each component is missing. A date counts once however many total

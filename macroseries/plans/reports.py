@@ -103,6 +103,11 @@ def negative_residual_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.negative_residual_history(_obs(spark, data_dir))
 
 
+def credit_component_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan component values five or more times both neighbouring values."""
+    return analytics.credit_component_outliers(_obs(spark, data_dir))
+
+
 def component_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity: credit dates with missing components, by component."""
     return analytics.component_completeness(_obs(spark, data_dir))
