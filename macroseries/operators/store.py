@@ -72,8 +72,13 @@ class ObservationStore:
 
     def write_segment(self, rows: DataFrame, segment: str) -> None:
         """Write ``rows`` as the segment ``segment``, replacing an earlier
-        write of the same segment. Columns are written by name."""
-        rows.select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(self.segment_path(segment))
+        write of the same segment. Columns are written by name.
+
+        Each task sorts its rows by series, entity and date before writing
+        (no shuffle), so Parquet row-group statistics let the series and
+        date filters that jobs push into the scan skip most row groups."""
+        (rows.select(*OBSERVATION_COLUMNS).sortWithinPartitions("variable", "entity", "fecha")
+         .write.mode("overwrite").parquet(self.segment_path(segment)))
 
     def read_segments(self, spark: SparkSession, prefix: str) -> DataFrame:
         """Rows of the segments whose id starts with ``prefix``."""
