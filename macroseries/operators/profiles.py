@@ -154,3 +154,31 @@ def as_of_snapshot(obs: DataFrame, instant: datetime) -> DataFrame:
     before it. The predicate is pushed into the Parquet scan."""
     bound = F.lit(instant.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return obs.where(F.col("ingested_at") <= bound)
+
+
+def table_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] = ("entity",),
+               date_column: str = "fecha") -> DataFrame:
+    """Per key: rows before and after, rows added and removed, and dates
+    whose rows changed; keys without any change are left out.
+
+    Rows compare as multisets over all columns, NULLs equal to each other: a
+    row held twice before and once after counts as one removed. Both tables
+    are tagged, stacked and grouped by every column, so equal rows meet in an
+    aggregation that Spark combines map-side, and no join on all columns is
+    needed.
+    """
+    columns = before.columns
+    tagged = (before.select(*columns, F.lit(1).alias("_before"), F.lit(0).alias("_after"))
+              .unionByName(after.select(*columns, F.lit(0).alias("_before"),
+                                        F.lit(1).alias("_after"))))
+    per_row = tagged.groupBy(*columns).agg(F.sum("_before").alias("_nb"),
+                                           F.sum("_after").alias("_na"))
+    per_date = per_row.groupBy(*keys, date_column).agg(
+        F.sum("_nb").alias("_nb"), F.sum("_na").alias("_na"),
+        F.sum(F.greatest(F.col("_na") - F.col("_nb"), F.lit(0))).alias("_added"),
+        F.sum(F.greatest(F.col("_nb") - F.col("_na"), F.lit(0))).alias("_removed"))
+    per_key = per_date.groupBy(*keys).agg(
+        F.sum("_nb").alias("rows_before"), F.sum("_na").alias("rows_after"),
+        F.sum("_added").alias("added_rows"), F.sum("_removed").alias("removed_rows"),
+        F.count_if((F.col("_added") + F.col("_removed")) > 0).alias("changed_dates"))
+    return per_key.where((F.col("added_rows") + F.col("removed_rows")) > 0)

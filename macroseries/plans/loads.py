@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.operators import checks, store
+from macroseries.operators import checks, profiles, store
 from macroseries.operators import marts as mart_ops
 from macroseries.operators.store import AppendResult, ObservationStore
 from macroseries.plans.marts import build_all_marts
@@ -229,6 +229,32 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def mart_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a daily refresh changes in each mart, per entity.
+
+    The marts are built from the table before the load, the completed
+    incremental run is applied, and the marts are built again. Returns, per
+    mart and entity with any change, rows before and after, rows added and
+    removed, and dates whose rows changed: the audit of one refresh.
+    """
+    landed = Landed.read(spark, data_dir)
+    folder = new_run_dir(spark, "mart_rebuild_diff")
+    table = ObservationStore(f"{folder}/observations", (tables.table_path(data_dir, "observations"),))
+    store.init_observation_table(spark, table)
+    before = build_all_marts(spark, table.read(spark), f"{folder}/before")
+    apply_runs(spark, table, landed, landed.runs("incremental", "completed"))
+    after = build_all_marts(spark, table.read(spark), f"{folder}/after")
+    parts = [profiles.table_diff(read_mart(spark, before[name], name),
+                                 read_mart(spark, after[name], name))
+             .select(F.lit(name).alias("mart"), "entity", "rows_before", "rows_after",
+                     "added_rows", "removed_rows", "changed_dates")
+             for name in before]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def init_observation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the observation table in ``data_dir`` if absent; returns its rows."""
     table = ObservationStore(tables.table_path(data_dir, "observations"))
