@@ -147,15 +147,23 @@ def flag_late_rows(stream: DataFrame, tolerance_days: int = 7) -> DataFrame:
 
 
 def late_rows_batch(obs: DataFrame, tolerance_days: int = 7) -> DataFrame:
-    """The same flags computed over a stored table in one pass: a window per
-    series and entity ordered by load time, whose frame ends at the previous
-    load time."""
+    """The same flags computed over a stored table in one pass.
+
+    The newest date of each series, entity and load time is a grouped
+    aggregate, combined map-side; a window over those (one row per load
+    time) carries the newest date of all strictly earlier loads, and the
+    watermarks join back to the rows on series, entity and load time. No
+    task ever sorts a series-entity's rows.
+    """
+    keys = ("variable", "entity")
     rows = obs.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull())
-    by_key = Window.partitionBy("variable", "entity")
-    load_rank = F.dense_rank().over(by_key.orderBy("ingested_at"))
-    ranked = rows.withColumn("_load", load_rank)
-    earlier = by_key.orderBy("_load").rangeBetween(Window.unboundedPreceding, -1)
-    marked = ranked.withColumn("watermark", F.date_sub(F.max("fecha").over(earlier), tolerance_days))
+    per_load = rows.groupBy(*keys, "ingested_at").agg(F.max("fecha").alias("_newest"))
+    earlier = (Window.partitionBy(*keys).orderBy("ingested_at")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    marks = per_load.select(
+        *keys, "ingested_at",
+        F.date_sub(F.max("_newest").over(earlier), tolerance_days).alias("watermark"))
+    marked = rows.join(marks, [*keys, "ingested_at"])
     return (marked.where(F.col("fecha") < F.col("watermark"))
             .select("variable", "entity", "fecha", "valor", "ingested_at", "watermark",
                     F.datediff("watermark", "fecha").alias("days_late")))

@@ -92,3 +92,9 @@ def test_series_counts_over_several_files(spark, tmp_path):
     got = latest_per_key(spark, str(tmp_path / "changes"), monitors.SERIES_COUNTS, ["variable"])
     _, expected = duckdb_rows(reference_sql("streaming_series_counts"), data_dir("odd"))
     assert normalise(got.collect()) == normalise(expected)
+
+
+def test_late_rows_batch_matches_statement_on_odd_rows(spark):
+    batch = monitors.late_rows_batch(tables.observations(spark, data_dir("odd")))
+    _, expected = duckdb_rows(reference_sql("streaming_late_rows"), data_dir("odd"))
+    assert normalise(batch.collect()) == normalise(expected)
