@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions import dates as calendars
 from macroseries.operators import analytics
+from macroseries.schemas import OBSERVATIONS
 from tests.builders import observations
 
 
@@ -72,3 +73,16 @@ def test_coverage_of_a_weekend_only_business_series_has_no_share(spark):
     row = analytics.entity_series_coverage(obs, ["m2"]).first()
     assert (row.expected_dates, row.missing_dates, row.off_calendar_dates, row.completeness_pct) == (
         0, 0, 2, None)
+
+
+def test_coverage_and_outlier_plans_prune_and_stay_in_the_jvm(spark, tmp_path):
+    path = str(tmp_path / "obs")
+    observations(spark, [("m2", "2024-01-02", 1.0)]).write.parquet(path)
+    obs = spark.read.schema(OBSERVATIONS).parquet(path)
+    coverage = analytics.entity_series_coverage(obs, ["m2", "dolar_blue"])
+    plan = coverage._jdf.queryExecution().executedPlan().toString()
+    assert "In(variable, [dolar_blue,m2])" in plan
+    assert "ReadSchema: struct<variable:string,entity:string,fecha:date>" in plan
+    outliers = analytics.credit_component_outliers(obs)._jdf.queryExecution().executedPlan().toString()
+    for text in (plan, outliers):
+        assert "Python" not in text and "ArrowEval" not in text

@@ -98,3 +98,12 @@ def test_late_rows_batch_matches_statement_on_odd_rows(spark):
     batch = monitors.late_rows_batch(tables.observations(spark, data_dir("odd")))
     _, expected = duckdb_rows(reference_sql("streaming_late_rows"), data_dir("odd"))
     assert normalise(batch.collect()) == normalise(expected)
+
+
+def test_first_delivery_groups_instead_of_sorting_copies(spark):
+    rows = spark.createDataFrame(
+        [("m2", "E1", None, 1.0, None, None, 1)],
+        "variable string, entity string, fecha date, valor double, ingested_at timestamp_ntz, "
+        "fetched_at timestamp_ntz, body_id bigint")
+    plan = ingest.first_delivery(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "HashAggregate" in plan
