@@ -106,4 +106,4 @@ def test_first_delivery_groups_instead_of_sorting_copies(spark):
         "variable string, entity string, fecha date, valor double, ingested_at timestamp_ntz, "
         "fetched_at timestamp_ntz, body_id bigint")
     plan = ingest.first_delivery(rows)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan and "HashAggregate" in plan
+    assert "Window" not in plan and "partial_min_by" in plan
