@@ -9,6 +9,10 @@ OFFICIAL_RATE = "tipo_cambio_minorista"
 PARALLEL_RATE = "dolar_blue"
 WHOLESALE_RATE = "tipo_cambio_mayorista"
 
+# Interest rates: the personal-loan rate and the wholesale deposit rate (BADLAR).
+LENDING_RATE = "tasa_prestamos_personales"
+DEPOSIT_RATE = "tasa_badlar"
+
 # Monetary aggregates.
 MONETARY_BASE = "base_monetaria"
 M2 = "m2"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries import catalog
-from macroseries.functions import pct_change, ratio, share_of_total
+from macroseries.functions import pct_change, ratio, round2, share_of_total
 from macroseries.functions import dates as calendars
 from macroseries.functions.numeric import exact_mean_of_round2
 from macroseries.operators import marts as mart_ops
@@ -108,6 +108,17 @@ def wholesale_retail_spread(obs: DataFrame) -> DataFrame:
                         pct_change(F.col("wholesale"), F.col("retail")).alias("spread_pct"))
 
 
+def lending_deposit_spread(obs: DataFrame) -> DataFrame:
+    """Personal-loan rate minus the wholesale deposit rate, in percentage
+    points rounded to two decimals, per entity and date holding both rates.
+    Like the indicator tables, dates pair by an inner join, so repeated dates
+    multiply and a NULL rate gives a NULL spread."""
+    pairs = pair_series(obs, (catalog.LENDING_RATE, "lending_rate"),
+                        (catalog.DEPOSIT_RATE, "deposit_rate"))
+    return pairs.select("entity", "fecha", "lending_rate", "deposit_rate",
+                        round2(F.col("lending_rate") - F.col("deposit_rate")).alias("spread_pp"))
+
+
 def monetary_growth_ranking(obs: DataFrame, top: int = 10,
                             growth_rows: int = mart_ops.GROWTH_ROWS) -> DataFrame:
     """Entities whose M2 grew most against the paired row 30 positions

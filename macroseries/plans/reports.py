@@ -93,6 +93,11 @@ def wholesale_retail_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Money and credit reports --------------------------------------------------------
 
+def lending_deposit_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal-loan rate minus the wholesale deposit rate, per entity and date."""
+    return analytics.lending_deposit_spread(_obs(spark, data_dir))
+
+
 def monetary_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten entities whose M2 grew most over the last 30 paired dates."""
     return analytics.monetary_growth_ranking(_obs(spark, data_dir))

@@ -1,6 +1,6 @@
 """Hand-computed indicator cases."""
 
-from macroseries.operators import marts
+from macroseries.operators import analytics, marts
 from macroseries.schemas import OBSERVATIONS
 from tests.builders import every_other_day, observations
 
@@ -98,3 +98,18 @@ def test_series_filter_reaches_the_scan(spark, tmp_path):
     plan = marts.fx_gap(obs)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(variable,tipo_cambio_minorista)" in plan
     assert "EqualTo(variable,dolar_blue)" in plan
+
+
+def test_lending_deposit_spread_pairs_dates_holding_both_rates(spark):
+    obs = observations(spark, [
+        ("tasa_prestamos_personales", "2024-01-02", 80.5), ("tasa_badlar", "2024-01-02", 60.25),
+        ("tasa_prestamos_personales", "2024-01-03", 70.0), ("tasa_badlar", "2024-01-03", None),
+        ("tasa_prestamos_personales", "2024-01-04", 65.0), ("tasa_badlar", "2024-01-04", 65.0),
+        ("tasa_prestamos_personales", "2024-01-05", 64.0),          # no deposit rate: dropped
+        ("tasa_badlar", "2024-01-08", 61.0), ("tasa_badlar", "2024-01-08", 62.0),
+        ("tasa_prestamos_personales", "2024-01-08", 70.0),          # repeated date: two rows
+    ])
+    rows = analytics.lending_deposit_spread(obs).orderBy("fecha", "deposit_rate").collect()
+    assert [(str(r.fecha), r.spread_pp) for r in rows] == [
+        ("2024-01-02", 20.25), ("2024-01-03", None), ("2024-01-04", 0.0),
+        ("2024-01-08", 9.0), ("2024-01-08", 8.0)]
