@@ -9,6 +9,9 @@ OFFICIAL_RATE = "tipo_cambio_minorista"
 PARALLEL_RATE = "dolar_blue"
 WHOLESALE_RATE = "tipo_cambio_mayorista"
 
+# International reserves, in millions of dollars.
+RESERVES = "reservas_internacionales"
+
 # Interest rates: the personal-loan rate and the wholesale deposit rate (BADLAR).
 LENDING_RATE = "tasa_prestamos_personales"
 DEPOSIT_RATE = "tasa_badlar"

@@ -22,10 +22,12 @@ from macroseries.functions import dates as calendars
 from macroseries.functions.numeric import exact_mean_of_round2
 from macroseries.operators import marts as mart_ops
 from macroseries.operators.series import (
+    align_on_date,
     dated,
     lag_rows,
     pair_series,
     pivot_max,
+    select_series,
     select_series_set,
 )
 
@@ -119,6 +121,21 @@ def lending_deposit_spread(obs: DataFrame) -> DataFrame:
                         round2(F.col("lending_rate") - F.col("deposit_rate")).alias("spread_pp"))
 
 
+def reserves_to_base(obs: DataFrame) -> DataFrame:
+    """Reserve coverage of base money per entity and date holding the
+    reserves, the wholesale rate and the monetary base: reserves in dollars
+    times the rate gives them in pesos, and ``coverage_ratio`` is that over
+    the base, rounded to two decimals (NULL for a zero or NULL base). Dates
+    pair by inner joins, so repeated dates multiply."""
+    reserves = pair_series(obs, (catalog.RESERVES, "reserves"),
+                           (catalog.WHOLESALE_RATE, "wholesale_rate"))
+    rows = align_on_date(reserves, select_series(obs, catalog.MONETARY_BASE, "monetary_base"))
+    in_pesos = F.col("reserves") * F.col("wholesale_rate")
+    return rows.select("entity", "fecha", "reserves", "wholesale_rate", "monetary_base",
+                       in_pesos.alias("reserves_in_pesos"),
+                       ratio(in_pesos, F.col("monetary_base")).alias("coverage_ratio"))
+
+
 def monetary_growth_ranking(obs: DataFrame, top: int = 10,
                             growth_rows: int = mart_ops.GROWTH_ROWS) -> DataFrame:
     """Entities whose M2 grew most against the paired row 30 positions

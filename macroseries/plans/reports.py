@@ -98,6 +98,11 @@ def lending_deposit_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.lending_deposit_spread(_obs(spark, data_dir))
 
 
+def reserves_to_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reserves converted at the wholesale rate over the monetary base, per entity and date."""
+    return analytics.reserves_to_base(_obs(spark, data_dir))
+
+
 def monetary_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten entities whose M2 grew most over the last 30 paired dates."""
     return analytics.monetary_growth_ranking(_obs(spark, data_dir))

@@ -113,3 +113,23 @@ def test_lending_deposit_spread_pairs_dates_holding_both_rates(spark):
     assert [(str(r.fecha), r.spread_pp) for r in rows] == [
         ("2024-01-02", 20.25), ("2024-01-03", None), ("2024-01-04", 0.0),
         ("2024-01-08", 9.0), ("2024-01-08", 8.0)]
+
+
+def test_reserves_to_base_needs_all_three_series(spark):
+    obs = observations(spark, [
+        ("reservas_internacionales", "2024-01-02", 30000.0), ("tipo_cambio_mayorista", "2024-01-02", 800.0),
+        ("base_monetaria", "2024-01-02", 9000000.0),
+        # a zero base placeholder gives no ratio
+        ("reservas_internacionales", "2024-01-03", 30000.0), ("tipo_cambio_mayorista", "2024-01-03", 800.0),
+        ("base_monetaria", "2024-01-03", 0.0),
+        # no base on the 4th, no rate on the 5th: both dropped
+        ("reservas_internacionales", "2024-01-04", 1.0), ("tipo_cambio_mayorista", "2024-01-04", 1.0),
+        ("reservas_internacionales", "2024-01-05", 1.0), ("base_monetaria", "2024-01-05", 1.0),
+        # a repeated base date gives two rows
+        ("reservas_internacionales", "2024-01-08", 20000.0), ("tipo_cambio_mayorista", "2024-01-08", 810.0),
+        ("base_monetaria", "2024-01-08", 8100000.0), ("base_monetaria", "2024-01-08", 16200000.0),
+    ])
+    rows = analytics.reserves_to_base(obs).orderBy("fecha", "monetary_base").collect()
+    assert [(str(r.fecha), r.reserves_in_pesos, r.coverage_ratio) for r in rows] == [
+        ("2024-01-02", 24000000.0, 2.67), ("2024-01-03", 24000000.0, None),
+        ("2024-01-08", 16200000.0, 2.0), ("2024-01-08", 16200000.0, 1.0)]
