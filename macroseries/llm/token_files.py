@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroseries.llm.tables import map_batches, read_table
+from macroseries.llm.tables import map_batches, read_table, stored
 from macroseries.llm.tokens import default_tokenizer, encoder
 from macroseries.llm.words import ragged_ranges, slices
 from macroseries.session import new_run_dir
@@ -123,7 +123,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     n_tokens, and ids as little-endian unsigned 32-bit integers."""
     segments = spark.read.schema(SEGMENT).parquet(path)
     before = Window.orderBy("shard", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select("shard", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("segment_start"))
+    offsets = stored(segments.select("shard", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("segment_start")),
+                     "token-file-offsets")  # of known size, so that Spark need not shuffle the ids to join them
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
