@@ -4,12 +4,12 @@ Jaccard distance is a metric, but almost all pairs of documents lie at its
 maximum, so pivots can only tell documents apart where they share something.
 The first pivots are therefore single shingles: a document belongs to the
 regions of the few shingles, rarest kind first, of which a partner within the
-distance must have one. Small regions are compared pair by pair. In a large
-region, documents are compared with one pivot document. Where that leaves more
-than one group, the region is joined recursively: pivot documents divide it into
-Voronoi cells, each cell also takes the documents near its border that the
-triangle inequality allows to have partners in it, and documents that are
-already connected are not compared again.
+distance must have one. Within a region, counts of shingles by hash range bound
+the distances from below and rule out pairs that merely share a passage; what
+may still be similar forms a cluster, across regions. Each cluster is then joined
+recursively: pivot documents divide it into Voronoi cells, each cell also takes
+the documents near its border that the triangle inequality allows to have
+partners in it, and documents that are already connected are not compared again.
 
 Documents with the same shingles are one node throughout.
 """
@@ -30,10 +30,14 @@ from macroseries.llm.words import LOWER, Slice, find_words, mix, slices, span_ha
 SHINGLE_WORDS = 5
 #: Linked documents share at least so many percent of the union of their shingles.
 PERCENT = 80
-#: Regions up to this size are compared pair by pair.
+#: Up to this size, all pairs of a region are listed.
 SMALL_REGION = 12
 #: Documents of each of the two sides that are joined in one task at a time.
 CELL = 2000
+#: Numbers in a profile, which counts a set's shingles by hash range; profiles tell apart sets that are surely not similar.
+PROFILE = 128
+#: Larger regions are searched in parts of this size, and the parts count as one cluster.
+PROFILED_REGION = 10_000
 #: Bits of a bitmap, which has this size for any corpus.
 BITMAP_BITS = 1 << 23
 #: A shingle is crowded if, among the documents of some batch, at least so many and such a share have it.
@@ -87,8 +91,8 @@ def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, ``node`` (a hash of its set; null if empty) and
-    ``pivots``, the shingles whose regions it belongs to.
+    """One row per document: doc_id, n_shingles, ``node`` (a hash of its set; null if empty), its
+    ``profile`` and ``pivots``, the shingles whose regions it belongs to.
 
     Two sets that share enough have a common shingle among the first n - need + 1
     of each, in any order that is the same for all; crowded shingles come last.
@@ -115,17 +119,78 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
                 first[np.unique(nodes, return_index=True)[1]] = True
                 chosen = (place < pivots[document]) & first[document]
                 ends = np.concatenate([[0], np.cumsum(chosen)])[bounds]
+                ranges = document * PROFILE + (shingles >> np.uint64(57)).astype(np.int64)
+                profiles = np.minimum(np.bincount(ranges, minlength=len(part) * PROFILE), 255).astype(np.uint8)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.first, len(part)), "n_shingles": sizes.astype(np.int64),
                     "node": pa.array(nodes.view(np.int64), mask=sizes == 0),
+                    "profile": pa.FixedSizeBinaryArray.from_buffers(pa.binary(PROFILE), len(part), [None, pa.py_buffer(profiles)]).cast(pa.binary()),
                     "pivots": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[chosen].view(np.int64)))})
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), sets, "doc_id long, n_shingles long, node long, pivots array<bigint>")
+    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), sets, "doc_id long, n_shingles long, node long, profile binary, pivots array<bigint>")
 
 
-def _fits(one: Column, other: Column) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(one, other) * 100 >= F.greatest(one, other) * PERCENT
+def _profiles(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+
+
+def may_be_similar(one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets can be similar enough by their profiles: ``sizes`` is the sum of both sizes.
+
+    Profiles differ by at most as many shingles as only one of the sets has.
+    """
+    return np.abs(one - other).sum(axis=-1, dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
+
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        possible = may_be_similar(_profiles(batch.column("profile_a")), _profiles(batch.column("profile_b")), sizes)
+        yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
+    """Runs of rows with the same key, and whether each is the whole run; runs of over ``most`` rows come in parts."""
+    held, split = None, None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        keys = rows.column(key).to_numpy()
+        start = 0
+        for end in np.flatnonzero(np.diff(keys)) + 1:
+            yield rows.slice(start, end - start), keys[start] != split
+            start = end
+        held = rows.slice(start)
+        if most and held.num_rows > most:
+            yield held, False
+            held, split = None, keys[-1]
+    if held is not None and held.num_rows:
+        yield held, held.column(key)[0].as_py() != split
+
+
+def _region_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by region: edges (a, b) that connect all documents of a region that may be similar.
+
+    Goes from document to document, and compares each only with those not reached yet.
+    """
+    hub = None
+    for rows, whole in _groups(batches, "region", PROFILED_REGION):
+        profiles, n, nodes = _profiles(rows.column("profile").combine_chunks()), rows.column("n").to_numpy(), rows.column("node").to_numpy()
+        rest, a, b = np.arange(len(nodes)), [], []
+        while len(rest):
+            reached, rest = [rest[0]], rest[1:]
+            while reached and len(rest):
+                one = reached.pop()
+                near = may_be_similar(profiles[one], profiles[rest], n[one] + n[rest])
+                a.append(np.full(near.sum(), nodes[one]))
+                b.append(nodes[rest[near]])
+                reached.extend(rest[near])
+                rest = rest[~near]
+        region = rows.column("region")[0].as_py()
+        if not whole:
+            hub = hub if hub and hub[0] == region else (region, nodes[0])
+            a.append(np.full(len(nodes), hub[1]))
+            b.append(nodes)
+        yield pa.record_batch({"a": np.concatenate([np.zeros(0, np.int64), *a]), "b": np.concatenate([np.zeros(0, np.int64), *b])})
 
 
 def _region_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,12 +247,13 @@ def join_region(sets: list[np.ndarray], groups: np.ndarray) -> list[tuple[int, i
     """
     groups, links = groups.copy(), []
     reach = 1 - PERCENT / 100 + 1e-9
+    sizes = np.array([len(x) for x in sets])
+    profiles = np.stack([np.bincount((x >> np.uint64(57)).astype(np.int64), minlength=PROFILE).astype(np.int16) for x in sets])
 
     def compare(pivot: int, members: np.ndarray) -> np.ndarray:
         own = [sets[i] for i in members]
-        sizes = np.array([len(x) for x in own])
-        shared = overlaps(sets[pivot], np.concatenate(own), np.concatenate([[0], np.cumsum(sizes)]))
-        union = sizes + len(sets[pivot]) - shared
+        shared = overlaps(sets[pivot], np.concatenate(own), np.concatenate([[0], np.cumsum(sizes[members])]))
+        union = sizes[members] + len(sets[pivot]) - shared
         for i in members[shared * 100 >= union * PERCENT]:
             if groups[i] != groups[pivot]:
                 links.append((pivot, int(i)))
@@ -195,21 +261,25 @@ def join_region(sets: list[np.ndarray], groups: np.ndarray) -> list[tuple[int, i
         return 1 - shared / union
 
     def join(members: np.ndarray) -> None:
-        while len(members) > 1 and len(np.unique(groups[members])) > 1:
-            if len(members) <= 32:
-                compare(int(members[0]), members[1:])
-                members = members[1:]
-                continue
+        if len(np.unique(groups[members])) < 2:
+            return
+        if len(members) > 32:
             pivots = members[np.linspace(0, len(members) - 1, 4).astype(int)]
             apart = np.stack([compare(int(p), members) for p in pivots])
-            cells = apart <= apart.min(axis=0) + 2 * reach
             rest = ~np.isin(members, pivots)
-            if (cells[:, rest].sum(axis=1) > 0.7 * len(members)).any():
-                members = members[rest]  # the border takes in too much: go on without the pivots
-                continue
-            for cell in cells:
-                join(members[cell & rest])
-            return
+            cells = (apart <= apart.min(axis=0) + 2 * reach) & rest
+            if cells.sum() <= 1.3 * len(members):
+                for cell in cells:
+                    join(members[cell])
+                return
+            members = members[rest]  # the borders take in too much
+        members = members[np.argsort(np.bincount(groups)[groups[members]], kind="stable")]
+        for i, one in enumerate(members):  # those of small groups first: the largest group is not compared with itself
+            others = members[i + 1:]
+            others = others[groups[others] != groups[one]]
+            others = others[may_be_similar(profiles[one], profiles[others], sizes[one] + sizes[others])]
+            if len(others):
+                compare(int(one), others)
 
     join(np.arange(len(sets)))
     return links
@@ -230,23 +300,11 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cell_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by cell: the links found in each cell."""
-    held = None
-    def join(rows: pa.Table) -> pa.RecordBatch:
+    for rows, _ in _groups(batches, "cell"):
         nodes = rows.column("node").to_numpy()
         links = join_region(_sets_of(rows.column("text").combine_chunks()), np.unique(rows.column("component").to_numpy(), return_inverse=True)[1])
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.record_batch({"a": nodes[a], "b": nodes[b]})
-    for batch in batches:
-        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        cell = rows.column("cell").to_numpy()
-        borders = np.append(np.flatnonzero(np.diff(cell)) + 1, len(cell))
-        start = 0
-        for end in borders[:-1]:
-            yield join(rows.slice(start, end - start))
-            start = end
-        held = rows.slice(start)
-    if held is not None and held.num_rows:
-        yield join(held)
+        yield pa.record_batch({"a": nodes[a], "b": nodes[b]})
 
 
 def _texts_of(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -279,38 +337,37 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     size_class = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT))).cast("int")
     large = regions.where("b is null").select(F.col("a").alias("node"), "n", "pivot", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
     large = large.withColumn("region", F.xxhash64("pivot", "size_class")).select("region", "node", "n")
-    centres = large.groupBy("region").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("node"), "node", "n")).alias("centre")).where("members > 1")
-    stars = (large.join(centres, "region").where(F.col("node") != F.col("centre.node")).where(_fits(F.col("n"), F.col("centre.n")))
-             .select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
-    pairs = stored(regions.where("b is not null").select("a", "b").union(stars)
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidate-pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")).distinct()
-    texts = _texts_of(documents, sets, nodes)
-    compared = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-    links = stored(map_batches(compared, _linked, "a long, b long"), "links")
-    more = _links_in_large_regions(large, connected_components(links), texts)
-    components = connected_components(links.union(more)) if more is not None else connected_components(links)
-    return _with_component_ids(sets, components)
-
-
-def _links_in_large_regions(large: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Links that connect further groups of large regions; None if every region is one group."""
-    rows = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sides = rows.groupBy("region", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content"))
-    regions = sides.groupBy("region").agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"),
-                                          F.sum("content").alias("content")).where("groups > 1")
-    open_regions = stored(regions.groupBy("content", "n").agg(F.min(F.struct("region", "main")).alias("one"))
-                          .select("one.region", "one.main.component", F.ceil(F.col("one.main.n") / CELL).cast("int").alias("main_parts"),
-                                  F.ceil((F.col("n") - F.col("one.main.n")) / CELL).cast("int").alias("other_parts"))
-                          .withColumnRenamed("component", "main"), "open-regions")
-    if not open_regions.limit(1).count():
-        return None
-    placed = rows.join(open_regions, "region").withColumn("is_main", F.col("component") == F.col("main"))
+    profiles = stored(sets.where(F.size("pivots") > 0).groupBy("node").agg(F.any_value("n_shingles").alias("n"), F.any_value("profile").alias("profile")), "profiles")
+    within = map_batches(large.join(profiles.select("node", "profile"), "node").repartition("region").sortWithinPartitions("region"),
+                         _region_clusters, "a long, b long")
+    side = lambda name: profiles.toDF(name, f"n_{name}", f"profile_{name}")
+    pairs = map_batches(regions.where("b is not null").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b"), _possible_pairs, "a long, b long")
+    clusters = connected_components(pairs.union(within)).withColumnRenamed("component", "cluster")
+    texts = _texts_of(documents, sets, clusters.select("node"))
+    stars = clusters.where("node <> cluster").join(texts.toDF("node", "text_a"), "node").join(texts.toDF("cluster", "text_b"), "cluster")
+    links = stored(map_batches(stars.select(F.col("node").alias("a"), F.col("cluster").alias("b"), "text_a", "text_b"), _linked, "a long, b long"), "links")
+    further = _links_in_clusters(clusters, connected_components(links), texts)
+    return _with_component_ids(sets, connected_components(links.union(further)))
+
+
+def _links_in_clusters(clusters: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect further components of clusters.
+
+    A cell holds a whole cluster, or a part of its largest component with a part of
+    the other documents, or two parts of those.
+    """
+    rows = clusters.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sides = rows.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    sizes = sides.groupBy("cluster").agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+    parts = lambda n: F.ceil(n / CELL).cast("int")
+    unfinished = stored(sizes.where("components > 1").select("cluster", F.col("main.component").alias("main"), parts(F.col("main.n")).alias("main_parts"),
+                                                         parts(F.col("n") - F.col("main.n")).alias("other_parts")), "unfinished-clusters")
+    placed = rows.join(unfinished, "cluster").withColumn("is_main", F.col("component") == F.col("main"))
     own = F.pmod(F.xxhash64("node"), F.when(F.col("is_main"), F.col("main_parts")).otherwise(F.col("other_parts"))).cast("int")
     upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    cells = F.when(F.col("is_main"), F.transform(upto("other_parts"), lambda i: F.xxhash64("region", i, F.lit(-1), "own"))).otherwise(F.concat(
-        F.transform(upto("main_parts"), lambda j: F.xxhash64("region", "own", F.lit(-1), j)),
-        F.when(F.col("other_parts") > 1, F.transform(upto("other_parts"), lambda k: F.xxhash64("region", F.least("own", k), F.greatest("own", k))))
+    cells = F.when(F.col("is_main"), F.transform(upto("other_parts"), lambda i: F.xxhash64("cluster", i, F.lit(-1), "own"))).otherwise(F.concat(
+        F.transform(upto("main_parts"), lambda j: F.xxhash64("cluster", "own", F.lit(-1), j)),
+        F.when(F.col("other_parts") > 1, F.transform(upto("other_parts"), lambda k: F.xxhash64("cluster", F.least("own", k), F.greatest("own", k))))
         .otherwise(F.array().cast("array<bigint>"))))
     spread = placed.withColumn("own", own).select("node", "component", F.explode(cells).alias("cell")).join(texts, "node")
     ordered = spread.select("cell", "node", "component", "text").repartition("cell").sortWithinPartitions("cell")
