@@ -131,6 +131,8 @@ def unseen_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = tables.observations(spark, data_dir)
     frames = [store.unseen_rows(landed.batch(run), obs).select(*OBSERVED_COLUMNS)
               for run in landed.runs("incremental", "completed")]
+    if not frames:
+        return obs.select(*OBSERVED_COLUMNS).limit(0)
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -143,6 +145,8 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = tables.observations(spark, data_dir)
     frames = [store.revisions(landed.batch(run), obs)
               for run in landed.runs("incremental", "completed")]
+    if not frames:
+        return store.revisions(obs.limit(0), obs)
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

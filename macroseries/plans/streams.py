@@ -1,7 +1,6 @@
 """Streaming jobs over the stored tables of ``data_dir``.
 
-Each job streams one table file of ``data_dir`` (selected by name from the
-folder, one file per micro-batch), runs with an available-now trigger until
+Each job streams one table of ``data_dir`` (a file or a folder of part files), runs with an available-now trigger until
 the input is consumed, and returns its result table as read back from its
 sink. Sinks and checkpoints live in a fresh folder below the shared folder.
 """
@@ -18,9 +17,14 @@ from macroseries.sources.catalog_table import paged_series_ids
 from macroseries.streaming import ingest, monitors
 from macroseries.streaming.common import file_stream, latest_per_key, run_to_end
 
+#: Files of a stored table that are read as one micro-batch.
+STORED_FILES = 1000
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    return file_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    """The whole table as a stream, whether it is one file or a folder of them. Many files
+    make one micro-batch, so rows are compared whatever order their files are listed in."""
+    return file_stream(spark, f"{data_dir}/{name}.parque[t]", schema, files_per_batch=STORED_FILES)
 
 
 def streaming_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:

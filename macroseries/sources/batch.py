@@ -26,7 +26,8 @@ def run_batch(page_bodies: DataFrame, quote_bodies: DataFrame, load_runs: DataFr
             "run_id", "variable", "entity", "fecha", "valor")
         quote_rows = quotes.parallel_quotes(
             quotes.records(quotes.latest_usable_bodies(quote_bodies)), load_runs)
-    return page_rows.unionByName(quote_rows)
+    value = F.col("valor")
+    return page_rows.unionByName(quote_rows).withColumn("valor", F.when(~F.isnan(value), value))  # a NaN counts as missing
 
 
 def one_run(page_bodies: DataFrame, quote_bodies: DataFrame, load_runs: DataFrame,

@@ -120,9 +120,9 @@ def fetch_responses(requests: DataFrame, request_columns, landing_schema, transp
             yield pd.DataFrame.from_records(landed, columns=columns)
 
     ship_package(requests.sparkSession)
-    if partitions:
-        requests = requests.repartition(partitions)
-    return requests.mapInPandas(fetch, schema)
+    # A request table is small, so Spark alone would send all requests from one task.
+    spread = partitions or 4 * requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(spread).mapInPandas(fetch, schema)
 
 
 def _with_body_ids(landed: DataFrame, request_columns, tag: str) -> DataFrame:

@@ -63,12 +63,10 @@ def series_counts(stream: DataFrame, out_folder: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def daily_load_volume(stream: DataFrame, out_folder: str, checkpoint: str,
-                      lateness: str = "1 day"):
-    """Start the per-day, per-series load count. The watermark lets state of
-    closed days be dropped once loads are ``lateness`` past them."""
-    timed = stream.withColumn("load_time", event_time(F.col("ingested_at"))).withWatermark(
-        "load_time", lateness)
+def daily_load_volume(stream: DataFrame, out_folder: str, checkpoint: str):
+    """Start the per-day, per-series load count. There is no watermark, so no row
+    is dropped as late; the state is one row per load day and series."""
+    timed = stream.withColumn("load_time", event_time(F.col("ingested_at")))
     volume = (timed.groupBy(F.window("load_time", "1 day"), "variable")
               .agg(F.count(F.lit(1)).alias("rows"))
               .select(day_start(F.col("window.start")).alias("window_start"),
