@@ -47,13 +47,14 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
     data = LOWER[part.data]
     hashes = span_hashes(data, words.starts, words.ends)
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
+    exact = hashes.copy()
     hashes[digits[words.ends] > digits[words.starts]] = 1
 
     line = np.searchsorted(starts, words.starts, "right") - 1
     counts = np.bincount(line, minlength=len(starts))
     long = counts >= MIN_WORDS
     used = long[line]
-    hashes, line = hashes[used], line[used]
+    hashes, exact, line = hashes[used], exact[used], line[used]
     counts, row, number = counts[long], row[long], number[long]
     if not len(counts):
         return {}
@@ -70,7 +71,7 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
     for i in range(LEADING_WORDS):
         leaf = mix(leaf + hashes[first + i])
 
-    pairs = mix(hashes + np.roll(hashes, -1) * np.uint64(3))
+    pairs = mix(exact + np.roll(exact, -1) * np.uint64(3))
     opening = np.flatnonzero(np.diff(row, prepend=-1))
     document = np.cumsum(np.diff(row, prepend=-1) > 0) - 1
     anchors = {}
