@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,11 @@ PERCENT = 80
 SMALL_REGION = 12
 #: Documents of each of the two sides that are joined in one task at a time.
 CELL = 2000
-#: Numbers in a profile, which counts a set's shingles by hash range; profiles tell apart sets that are surely not similar.
-PROFILE = 128
-#: Larger regions are searched in parts of this size, and the parts count as one cluster.
-PROFILED_REGION = 10_000
+#: Least numbers in a profile, which counts a set's shingles by hash range, and the shingles a range should have at most.
+#: Profiles tell apart sets that are surely not similar; chance differences hide that if a range has too many shingles.
+PROFILE, RANGE_SHINGLES = 128, 8
+#: Larger regions (in documents, or bytes of profiles) are searched in parts of this size, and the parts count as one cluster.
+PROFILED_REGION, PROFILED_BYTES = 10_000, 64 << 20
 #: Bits of a bitmap, which has this size for any corpus.
 BITMAP_BITS = 1 << 23
 #: A shingle is crowded if, among the documents of some batch, at least so many and such a share have it.
@@ -66,6 +68,12 @@ def document_shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
+def profile_bits(sizes: np.ndarray) -> np.ndarray:
+    """Leading bits of a shingle that tell its range in the profile of a set of each of the given sizes."""
+    least = PROFILE.bit_length() - 1
+    return least + np.ceil(np.log2(np.maximum(sizes / (RANGE_SHINGLES * PROFILE), 1))).astype(np.int64)
+
+
 def bitmap(keys: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with the bits of all ``key`` values (hashes) set."""
     slots = keys.select(F.pmod("key", F.lit(BITMAP_BITS)).alias("slot"))
@@ -119,19 +127,28 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
                 first[np.unique(nodes, return_index=True)[1]] = True
                 chosen = (place < pivots[document]) & first[document]
                 ends = np.concatenate([[0], np.cumsum(chosen)])[bounds]
-                ranges = document * PROFILE + (shingles >> np.uint64(57)).astype(np.int64)
-                profiles = np.minimum(np.bincount(ranges, minlength=len(part) * PROFILE), 255).astype(np.uint8)
+                bits = profile_bits(sizes)
+                starts = np.concatenate([[0], np.cumsum(1 << bits)])
+                ranges = starts[document] + (shingles >> (64 - bits).astype(np.uint64)[document]).astype(np.int64)
+                profiles = np.minimum(np.bincount(ranges, minlength=starts[-1]), 255).astype(np.uint8)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(part.first, len(part)), "n_shingles": sizes.astype(np.int64),
                     "node": pa.array(nodes.view(np.int64), mask=sizes == 0),
-                    "profile": pa.FixedSizeBinaryArray.from_buffers(pa.binary(PROFILE), len(part), [None, pa.py_buffer(profiles)]).cast(pa.binary()),
+                    "profile": pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(profiles)]),
                     "pivots": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[chosen].view(np.int64)))})
 
     return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), sets, "doc_id long, n_shingles long, node long, profile binary, pivots array<bigint>")
 
 
-def _profiles(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+def _profiles(column: pa.Array, ranges: int) -> np.ndarray:
+    """Profiles as rows of ``ranges`` numbers; those with more have neighbouring ranges added up."""
+    values, own = column.to_pylist(), pc.binary_length(column).to_numpy()
+    out = np.empty((len(values), ranges), np.int16)
+    for length in np.unique(own):
+        rows = np.flatnonzero(own == length)
+        counts = np.frombuffer(b"".join(values[i] for i in rows), np.uint8)
+        out[rows] = counts.reshape(len(rows), ranges, -1).sum(axis=2, dtype=np.int16)
+    return out
 
 
 def may_be_similar(one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -145,7 +162,12 @@ def may_be_similar(one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.
 def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-        possible = may_be_similar(_profiles(batch.column("profile_a")), _profiles(batch.column("profile_b")), sizes)
+        ranges = np.minimum(*(pc.binary_length(batch.column(c)).to_numpy() for c in ("profile_a", "profile_b")))
+        possible = np.zeros(len(sizes), bool)
+        for count in np.unique(ranges):
+            rows = np.flatnonzero(ranges == count)
+            some = batch.take(pa.array(rows))
+            possible[rows] = may_be_similar(_profiles(some.column("profile_a"), count), _profiles(some.column("profile_b"), count), sizes[rows])
         yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
 
 
@@ -160,7 +182,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None
             yield rows.slice(start, end - start), keys[start] != split
             start = end
         held = rows.slice(start)
-        if most and held.num_rows > most:
+        if most and (held.num_rows > most or held.nbytes > PROFILED_BYTES):
             yield held, False
             held, split = None, keys[-1]
     if held is not None and held.num_rows:
@@ -174,7 +196,8 @@ def _region_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """
     hub = None
     for rows, whole in _groups(batches, "region", PROFILED_REGION):
-        profiles, n, nodes = _profiles(rows.column("profile").combine_chunks()), rows.column("n").to_numpy(), rows.column("node").to_numpy()
+        column, n, nodes = rows.column("profile").combine_chunks(), rows.column("n").to_numpy(), rows.column("node").to_numpy()
+        profiles = _profiles(column, pc.min(pc.binary_length(column)).as_py())
         rest, a, b = np.arange(len(nodes)), [], []
         while len(rest):
             reached, rest = [rest[0]], rest[1:]
@@ -248,7 +271,8 @@ def join_region(sets: list[np.ndarray], groups: np.ndarray) -> list[tuple[int, i
     groups, links = groups.copy(), []
     reach = 1 - PERCENT / 100 + 1e-9
     sizes = np.array([len(x) for x in sets])
-    profiles = np.stack([np.bincount((x >> np.uint64(57)).astype(np.int64), minlength=PROFILE).astype(np.int16) for x in sets])
+    bits = int(profile_bits(sizes.max()))
+    profiles = np.stack([np.minimum(np.bincount((x >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8) for x in sets]).astype(np.int16)
 
     def compare(pivot: int, members: np.ndarray) -> np.ndarray:
         own = [sets[i] for i in members]
