@@ -4,8 +4,8 @@ Every vector is in the list of its nearest centroid, and in those of other
 centroids that are almost as near. A query finds near centroids through an
 in-memory graph of them and reads the lists whose distance is within a ratio of
 the nearest one's. The centroids and the ratio are fitted on a bounded sample;
-every vector is indexed. Large lists are split, so no task gets more than a
-bounded block of vectors or queries.
+every vector is indexed. Each task reads the same share of every list, list by
+list, for a bounded block of queries, and returns only the best it found for each.
 
 Inner products become distances by one more component, which brings all indexed
 vectors to the same length.
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.llm.tables import map_batches, read_table, stored
-from macroseries.session import ship_package
 
 NEIGHBOURS = 20
 #: Vectors in the sample that centroids are fitted on, and queries that the ratio is fitted on.
@@ -32,8 +31,10 @@ LIST_SIZE, MOST_LISTS = 600, 2048
 BORDER, COPIES = 1.03, 3
 #: Share of the sample's true neighbours that the ratio must reach.
 RECALL = 0.98
-#: Vectors or queries in a block.
-BLOCK = 4000
+#: Shares that every list is split into, for any number of vectors, and most queries that a task answers on average.
+SHARES, BLOCK = 16, 12_000
+#: Queries and vectors that are multiplied at once.
+STEP = 1000
 #: Neighbours of a centroid in the graph.
 DEGREE = 16
 
@@ -161,8 +162,8 @@ def _distinct_enough(vectors: DataFrame, neighbours: int) -> DataFrame:
     return narrow.withColumn("rank", rank).where(F.col("rank") <= neighbours + 1).drop("rank", "content")
 
 
-def _in_lists(rows: DataFrame, graph, indexed: bool) -> DataFrame:
-    """Each vector once for each of its lists, as (vec_id, embedding, list)."""
+def _with_lists(rows: DataFrame, graph, indexed: bool) -> DataFrame:
+    """The vectors with the ``lists`` that hold them, or that are read for them as queries."""
     def place(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
@@ -170,9 +171,59 @@ def _in_lists(rows: DataFrame, graph, indexed: bool) -> DataFrame:
                 points = graph.value.lift(_matrix(part.column("embedding")), indexed)
                 width, ratio = (COPIES, BORDER) if indexed else (graph.value.width, graph.value.ratio)
                 row, own = graph.value.lists_of(points, width, ratio)
-                taken = part.take(pa.array(row))
-                yield pa.record_batch([taken.column("vec_id"), taken.column("embedding"), pa.array(own, pa.int32())], ["vec_id", "embedding", "list"])
-    return map_batches(rows, place, "vec_id long, embedding array<double>, list int")
+                bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own, pa.int32()))
+                yield pa.record_batch([part.column("vec_id"), part.column("embedding"), lists], ["vec_id", "embedding", "lists"])
+    return map_batches(rows, place, "vec_id long, embedding array<double>, lists array<int>")
+
+
+class QueryBlock:
+    """Some queries and the best neighbours found for them so far."""
+
+    def __init__(self, rows: pa.RecordBatch, neighbours: int, graph: CentroidGraph):
+        self.ids, self.vectors, self.neighbours = rows.column("vec_id").to_numpy(), _matrix(rows.column("embedding")), neighbours
+        lists = rows.column("lists")
+        self.reads = np.zeros((len(self.ids), len(graph.centroids)), bool)
+        self.reads[np.repeat(np.arange(len(self.ids)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = True
+        #: Products of whole matrices differ from the exact scores by less than this.
+        self.slack = 1e-12 * graph.length * np.sqrt((self.vectors ** 2).sum(axis=1))
+        self.least = np.full(len(self.ids), -np.inf)
+        self.query, self.found, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def offer(self, rows: pa.RecordBatch) -> None:
+        """Compare vectors, given with their ``list``, with the queries that read it."""
+        ids, own, vectors = rows.column("vec_id").to_numpy(), rows.column("list").to_numpy(), _matrix(rows.column("embedding"))
+        most = self.neighbours * COPIES  # a vector may come once for each of its lists
+        readers = np.flatnonzero(self.reads[:, np.unique(own)].any(axis=1))
+        query, row = [], []
+        for start in range(0, len(readers), STEP):
+            some = readers[start:start + STEP]
+            rough = self.vectors[some] @ vectors.T
+            rough[~self.reads[some][:, own] | (ids == self.ids[some][:, None])] = -np.inf
+            least = self.least[some]
+            if len(ids) > most:
+                least = np.maximum(least, np.partition(rough, len(ids) - most, axis=1)[:, len(ids) - most])
+            near, column = np.nonzero((rough >= (least - self.slack[some])[:, None]) & (rough > -np.inf))
+            query.append(some[near])
+            row.append(column)
+        if query:
+            query, row = np.concatenate(query), np.concatenate(row)
+            self._keep(query, ids[row], (self.vectors[query] * vectors[row]).sum(axis=1))
+
+    def _keep(self, query: np.ndarray, found: np.ndarray, score: np.ndarray) -> None:
+        query, found, score = np.append(self.query, query), np.append(self.found, found), np.append(self.score, score)
+        order = np.lexsort((found, -score, query))
+        query, found, score = query[order], found[order], score[order]
+        new = np.ones(len(query), bool)
+        new[1:] = (query[1:] != query[:-1]) | (found[1:] != found[:-1])
+        query, found, score = query[new], found[new], score[new]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        self.least[query[rank == self.neighbours - 1]] = score[rank == self.neighbours - 1]
+        best = rank < self.neighbours
+        self.query, self.found, self.score = query[best], found[best], score[best]
+
+    def best(self) -> pa.RecordBatch:
+        return pa.record_batch({"query_id": self.ids[self.query], "vec_id": self.found, "score": self.score})
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -195,37 +246,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
         drawn = indexed.orderBy("vec_id").limit(SAMPLE).toArrow()
     graph = vectors.sparkSession.sparkContext.broadcast(fit_graph(_matrix(drawn.column("embedding").combine_chunks()), total, min(neighbours, drawn.num_rows)))
 
-    postings, asked = stored(_in_lists(indexed, graph, True), "postings"), stored(_in_lists(same_size(queries), graph, False), "probes")
-    blocks = (postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-              .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks")), "list"))
-    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    left = postings.join(blocks, "list").withColumns({"block": part("blocks")}).withColumn("query_block", upto("query_blocks"))
-    right = asked.join(blocks, "list").withColumns({"query_block": part("query_blocks")}).withColumn("block", upto("blocks"))
-    cell = ["list", "block", "query_block"]
-
-    def best(found: pa.Table, wanted: pa.Table) -> pa.Table:
-        empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        if not found.num_rows or not wanted.num_rows:
-            return empty
-        found = found.sort_by("vec_id")
-        ids, own = found.column("vec_id").to_numpy(), wanted.column("vec_id").to_numpy()
-        data = _matrix(found.column("embedding").combine_chunks())
-        tables = []
-        for start in range(0, len(own), 500):
-            some = own[start:start + 500]
-            scores = _matrix(wanted.column("embedding").combine_chunks().slice(start, 500)) @ data.T
-            scores[ids[None, :] == some[:, None]] = -np.inf
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :neighbours]
-            top = np.take_along_axis(scores, order, axis=1)
-            row, column = np.nonzero(top > -np.inf)
-            tables.append(pa.table({"query_id": some[row], "vec_id": ids[order[row, column]], "score": top[row, column]}))
-        return pa.concat_tables(tables)
-
-    ship_package(vectors.sparkSession)
-    columns = [*cell, "vec_id", "embedding"]
-    found = (left.select(columns).groupBy(cell).cogroup(right.select(columns).groupBy(cell))
-             .applyInArrow(best, "query_id long, vec_id long, score double"))
+    asked = stored(_with_lists(same_size(queries), graph, False), "probes")
+    blocks = -(-asked.count() // BLOCK) or 1
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    postings = _with_lists(indexed, graph, True).select("vec_id", "embedding", F.lit(None).cast("array<int>").alias("lists"), F.explode("lists").alias("list"))
+    left = postings.withColumn("share", part(SHARES)).withColumn("block", upto(blocks))
+    right = asked.withColumn("list", F.lit(-1)).withColumn("block", part(blocks)).withColumn("share", upto(SHARES))
+    cells = left.unionByName(right).withColumn("cell", F.col("block") * SHARES + F.col("share")).drop("block", "share")
+
+    def search(batches):
+        cell, waiting, block = None, [], None
+        for batch in batches:
+            cells, own = batch.column("cell").to_numpy(), batch.column("list").to_numpy()
+            borders = np.flatnonzero((np.diff(cells) != 0) | ((own[1:] < 0) != (own[:-1] < 0))) + 1
+            for start, end in zip([0, *borders], [*borders, len(cells)]):
+                if start == end:
+                    continue
+                if cells[start] != cell:
+                    if block:
+                        yield block.best()
+                    cell, waiting, block = cells[start], [], None
+                if own[start] < 0:  # a cell's queries come before its lists
+                    waiting.append(batch.slice(start, end - start))
+                elif waiting:
+                    block = block or QueryBlock(pa.Table.from_batches(waiting).combine_chunks().to_batches()[0], neighbours, graph.value)
+                    for first in range(start, end, STEP):
+                        block.offer(batch.slice(first, min(STEP, end - first)))
+        if block:
+            yield block.best()
+
+    found = map_batches(cells.repartition("cell").sortWithinPartitions("cell", "list"), search, "query_id long, vec_id long, score double")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
