@@ -35,9 +35,9 @@ from pyspark.sql import types as T
 
 from macroseries.catalog import PAGE_LIMIT
 from macroseries.functions.dates import iso_text, lookback_start_date
-from macroseries.schemas import PAGE_BODIES, QUOTE_BODIES
+from macroseries.schemas import PAGE_BODIES, PAGE_REQUEST_KEY, QUOTE_BODIES, QUOTE_REQUEST_KEY
 from macroseries.session import ship_package
-from macroseries.sources import paged
+from macroseries.sources import paged, quotes
 
 # Status recorded when no HTTP answer arrived (timeout, refused connection).
 NO_RESPONSE_STATUS = 599
@@ -162,14 +162,29 @@ def _land(df: DataFrame, path: str, schema) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+class UnansweredRequests(RuntimeError):
+    """Requests without a usable response; what arrived has been landed."""
+
+
+def require_answers(landed: DataFrame, usable: DataFrame, key) -> None:
+    """Raise ``UnansweredRequests`` if a landed request has no ``usable`` response."""
+    key = list(key)
+    missing = landed.select(key).distinct().join(usable.select(key), key, "left_anti").count()
+    if missing:
+        raise UnansweredRequests(f"{missing} requests have no usable response")
+
+
 def fetch_paged_series(spark: SparkSession, first_requests: DataFrame, transport: Callable,
                        landing: str, base_url: str, max_attempts: int = 3,
                        partitions: int | None = None,
-                       prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+                       prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+                       allow_unanswered: bool = False) -> DataFrame:
     """Fetch every page of every request and land the raw responses.
 
     ``prepare`` may add columns the transport reads to each request table
-    before it is fetched. Returns the landed responses of both passes.
+    before it is fetched. Returns the landed responses of both passes. Raises
+    ``UnansweredRequests`` after landing them if a page has no usable response,
+    unless ``allow_unanswered``.
     """
     def run_pass(requests: DataFrame, number: int) -> DataFrame:
         responses = fetch_responses(prepare(requests), PAGE_REQUEST_COLUMNS, PAGE_BODIES,
@@ -180,7 +195,10 @@ def fetch_paged_series(spark: SparkSession, first_requests: DataFrame, transport
     first = run_pass(first_requests, 0)
     further = paged.page_plan(first).where(F.col("page_offset") > 0)
     run_pass(with_page_urls(further, base_url), 1)
-    return spark.read.schema(PAGE_BODIES).parquet(f"{landing}/pass=0", f"{landing}/pass=1")
+    landed = spark.read.schema(PAGE_BODIES).parquet(f"{landing}/pass=0", f"{landing}/pass=1")
+    if not allow_unanswered:
+        require_answers(landed, paged.usable_bodies(landed), PAGE_REQUEST_KEY)
+    return landed
 
 
 def quote_requests(entities: DataFrame, run: Row, url: str) -> DataFrame:
@@ -191,8 +209,16 @@ def quote_requests(entities: DataFrame, run: Row, url: str) -> DataFrame:
 
 def fetch_quote_feed(spark: SparkSession, requests: DataFrame, transport: Callable, landing: str,
                      max_attempts: int = 3, partitions: int | None = None,
-                     prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
-    """Fetch each entity's quote feed once for a run and land the responses."""
+                     prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+                     allow_unanswered: bool = False) -> DataFrame:
+    """Fetch each entity's quote feed once for a run and land the responses.
+
+    Raises ``UnansweredRequests`` after landing them if a feed has no usable
+    response, unless ``allow_unanswered``.
+    """
     responses = fetch_responses(prepare(requests), QUOTE_REQUEST_COLUMNS, QUOTE_BODIES, transport,
                                 quote_text_usable, max_attempts, partitions)
-    return _land(_with_body_ids(responses, QUOTE_REQUEST_COLUMNS, "quote"), landing, QUOTE_BODIES)
+    landed = _land(_with_body_ids(responses, QUOTE_REQUEST_COLUMNS, "quote"), landing, QUOTE_BODIES)
+    if not allow_unanswered:
+        require_answers(landed, quotes.usable_bodies(landed), QUOTE_REQUEST_KEY)
+    return landed

@@ -7,6 +7,7 @@ import json
 import sys
 from datetime import datetime
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -56,6 +57,18 @@ def test_quote_fetch_lands_one_feed_per_entity(spark, tmp_path):
     assert sorted(r.entity for r in landed.where(F.col("http_status") == 200).collect()) == ["E1", "E2"]
 
 
+def test_a_request_that_always_fails_stops_the_fetch_after_landing(spark, tmp_path):
+    def failing(request, attempt):
+        return (503, "") if request["entity"] == "E2" else fake_api(request, attempt)
+
+    entities = spark.createDataFrame([("E1",), ("E2",)], "entity string")
+    with pytest.raises(fetch.UnansweredRequests, match="^1 requests"):
+        fetch.fetch_quote_feed(spark, fetch.quote_requests(entities, RUN, f"{BASE}/quotes"), failing, str(tmp_path / "quotes"))
+    assert spark.read.parquet(str(tmp_path / "quotes")).count() == 4
+    with pytest.raises(fetch.UnansweredRequests, match="^1 requests"):
+        fetch.fetch_paged_series(spark, fetch.paged_first_requests([4], entities, RUN, BASE), failing, str(tmp_path / "pages"), BASE)
+
+
 def test_usability_checks():
     assert fetch.paged_text_usable('{"metadata": {}, "results": []}')
     assert not fetch.paged_text_usable('{"metadata": {}}')
