@@ -31,7 +31,7 @@ from macroseries.operators.series import (
     select_series_set,
 )
 
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 1_000
 
 
 def fx_gap_cross_entity_daily(obs: DataFrame) -> DataFrame:

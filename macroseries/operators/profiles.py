@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from macroseries.schemas import OBSERVATION_COLUMNS
 
 DISTINCT_RSD = 0.01
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 1_000
 
 
 def observation_profile(obs: DataFrame) -> DataFrame:
