@@ -15,38 +15,36 @@ from pyspark.sql import functions as F
 
 from macroseries.llm.tables import stored
 
-#: Lanes that hash whole paragraphs, each modulo 2**62.
+#: Lanes that hash whole paragraphs, each modulo 2**31; one hash fills two of them.
 EXACT_LANES = 4
-EXACT_MASK = (1 << 62) - 1
-#: Longs that hold three word-pair counters each, modulo 2**20, with a spare bit above each.
-COUNTERS = 21
-COUNTER_BITS = 21
-ONES = sum(1 << COUNTER_BITS * i for i in range(3))
-COUNTER_MASK = ONES * ((1 << COUNTER_BITS - 1) - 1)
-COUNTER_MODULUS = 1 << COUNTER_BITS - 1
+EXACT_MASK = (1 << 31) - 1
+#: Longs that hold two word-pair counters each, modulo 2**32; a text cannot have so many pairs.
+COUNTERS = 32
+COUNTER_MASK = (1 << 32) - 1
+ONES = 1 << 32 | 1
 
 
-def _total(values: Column, term, mask: int) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (total + term(x)).bitwiseAND(F.lit(mask)))
+def fingerprints(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """The fingerprint of column ``text`` as ``name``, an array of longs, beside all other columns.
 
+    The other columns must tell the rows apart: rows equal in them are added up as
+    one text. The last element counts the word pairs. A null text counts as empty,
+    and an empty text as one empty paragraph.
 
-def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text`` as ``name``, an array of longs.
-
-    Its last element counts the word pairs. A null text counts as empty, and an
-    empty text as one empty paragraph.
+    Words are rows while they are counted, which keeps the work in generated code;
+    each task adds up its texts before anything is shuffled.
     """
-    paragraphs, hashes = f"{name}_paragraphs", f"{name}_pairs"
-    def pairs(paragraph):
-        words = F.split(paragraph, " ")
-        return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
-    df = df.withColumn(paragraphs, F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
-    df = df.withColumn(hashes, F.flatten(F.transform(paragraphs, pairs)))
-    exact = [_total(F.col(paragraphs), lambda p, seed=seed: F.xxhash64(F.lit(seed), p).bitwiseAND(F.lit(EXACT_MASK)), EXACT_MASK)
-             for seed in range(EXACT_LANES)]
-    counted = [_total(F.col(hashes), lambda h, i=i: F.shiftrightunsigned(h, i).bitwiseAND(F.lit(ONES)), COUNTER_MASK)
-               for i in range(COUNTERS)]
-    return df.withColumn(name, F.array(*exact, *counted, F.size(hashes).cast("long"))).drop(paragraphs, hashes)
+    keys = [c for c in texts.columns if c != text]
+    column = lambda part: f"{name}_{part}"
+    paragraphs = texts.select(*keys, F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias(column("paragraph")))
+    hashes = [F.xxhash64(F.lit(seed), column("paragraph")).alias(column(f"hash{seed}")) for seed in range(EXACT_LANES // 2)]
+    words = paragraphs.select(*keys, *hashes, F.split(column("paragraph"), " ").alias(column("words")))
+    words = words.select("*", F.posexplode(column("words")).alias(column("at"), column("word")))
+    pairs = words.withColumn(column("pair"), F.xxhash64(column("word"), F.get(F.col(column("words")), F.col(column("at")) + 1)))
+    exact = [F.sum(F.when(F.col(column("at")) == 0, F.shiftrightunsigned(column(f"hash{i // 2}"), 31 * (i % 2)).bitwiseAND(F.lit(EXACT_MASK))).otherwise(F.lit(0)))
+             for i in range(EXACT_LANES)]
+    counted = [F.sum(F.shiftrightunsigned(column("pair"), i).bitwiseAND(F.lit(ONES))) for i in range(COUNTERS)]
+    return pairs.groupBy(*keys).agg(F.array(*(lane.bitwiseAND(F.lit(EXACT_MASK)) for lane in exact), *counted, F.count("*")).alias(name))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -57,12 +55,8 @@ def as_text(fingerprint: Column) -> Column:
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
     """The fingerprint after inserting (sign 1) or deleting (-1) the paragraphs of ``right``."""
     def lane(x, y, i):
-        if i < EXACT_LANES:
-            return (x + F.lit(sign) * y).bitwiseAND(F.lit(EXACT_MASK))
-        if i == EXACT_LANES + COUNTERS:
-            return x + F.lit(sign) * y
-        spare = F.lit(ONES * COUNTER_MODULUS if sign < 0 else 0)
-        return (x.bitwiseOR(spare) + F.lit(sign) * y).bitwiseAND(F.lit(COUNTER_MASK))
+        total = x + F.lit(sign) * y
+        return total.bitwiseAND(F.lit(EXACT_MASK)) if i < EXACT_LANES else total
     return F.array(*(lane(left[i], right[i], i) for i in range(EXACT_LANES + COUNTERS + 1)))
 
 
@@ -74,15 +68,15 @@ def likeness(left: Column, right: Column) -> Column:
     """
     end = EXACT_LANES + COUNTERS
     surplus = left[end] - right[end]
-    def square(x, y, shift):
-        low = lambda lane: F.shiftrightunsigned(lane, shift).bitwiseAND(F.lit(COUNTER_MODULUS - 1))
-        gap = F.pmod(low(x) - low(y) + F.lit(COUNTER_MODULUS // 2), F.lit(COUNTER_MODULUS)) - F.lit(COUNTER_MODULUS // 2)
+    def square(gap):
         signs = (gap * 2 - surplus).cast("double")
         return signs * signs
+    low = lambda x: x.bitwiseAND(F.lit(COUNTER_MASK))
+    high = lambda x: F.shiftrightunsigned(x, 32)
     lanes = lambda fingerprint: F.slice(fingerprint, EXACT_LANES + 1, COUNTERS)
-    squares = F.zip_with(lanes(left), lanes(right), lambda x, y: sum((square(x, y, COUNTER_BITS * i) for i in range(1, 3)), square(x, y, 0)))
+    squares = F.zip_with(lanes(left), lanes(right), lambda x, y: square(low(x) - low(y)) + square(high(x) - high(y)))
     apart = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
-    different = apart / (3 * COUNTERS) / (left[end] + right[end])
+    different = apart / (2 * COUNTERS) / (left[end] + right[end])
     return F.when(left == right, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - different))
 
 
@@ -92,13 +86,15 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     ``versions`` has doc_id, text, edited_text, ``place`` (unique) and
     ``next_place``, the place of the following document. Returns one row each.
     """
-    marked = with_fingerprint(with_fingerprint(versions, "text", "own"), "edited_text", "edited")
-    rows = stored(marked.select(
-        "doc_id", "place", "next_place", "own", "edited",
-        F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),
-        F.sha2(F.encode(F.coalesce("edited_text", F.lit("")), "UTF-8"), 256).alias("edited_sha256")), "fingerprints")
-    following = rows.select(F.col("place").alias("next_place"), F.col("own").alias("following"))
-    return rows.join(following, "next_place").select(
+    texts = versions.select(
+        "doc_id", "place", "next_place", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2(F.encode(F.coalesce("edited_text", F.lit("")), "UTF-8"), 256).alias("edited_sha256"),
+        F.posexplode(F.array("text", "edited_text")).alias("version", "version_text"))
+    rows = stored(fingerprints(texts, "version_text", "own"), "fingerprints")
+    originals = rows.where("version = 0")
+    edited = rows.where("version = 1").select("place", F.col("own").alias("edited"))
+    following = originals.select(F.col("place").alias("next_place"), F.col("own").alias("following"))
+    return originals.join(edited, "place").join(following, "next_place").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"))

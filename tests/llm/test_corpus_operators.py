@@ -105,7 +105,7 @@ def test_mix_comes_near_its_targets(spark):
 
 def test_fingerprints_ignore_order_and_can_be_updated(spark):
     texts = ["a b\nc d", "c d\na b", "a b", "c d", prose(1, 200), prose(1, 150) + " " + prose(2, 50), prose(3, 200)]
-    marked = fingerprints.with_fingerprint(table(spark, texts), "text", "own")
+    marked = fingerprints.fingerprints(table(spark, texts), "text", "own")
     own = {r["doc_id"]: r["own"] for r in marked.collect()}
     assert own[0] == own[1] != own[2]
     row = spark.createDataFrame([(own[0], own[2], own[3], own[4], own[5], own[6])], "both array<long>, one array<long>, other array<long>, x array<long>, y array<long>, z array<long>")
