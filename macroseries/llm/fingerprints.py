@@ -61,23 +61,22 @@ def combine(left: Column, right: Column, sign: int = 1) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """About the share of word pairs that two texts have in common, from 0 to 1.
+    """How much two texts have in common by their word pairs, from 0 to 1.
 
-    The difference of a counter, read as a sum of signs, has as its expected
-    square the number of pairs that only one text has.
+    A counter, read as a sum of signs, has as its expected square the sum of the
+    squared frequencies of the pairs; so the products of both texts' counters,
+    set against their squares, give about the overlap of those frequencies.
+    A pair that a text repeats often thus weighs the same on both sides.
     """
     end = EXACT_LANES + COUNTERS
-    surplus = left[end] - right[end]
-    def square(gap):
-        signs = (gap * 2 - surplus).cast("double")
-        return signs * signs
-    low = lambda x: x.bitwiseAND(F.lit(COUNTER_MASK))
-    high = lambda x: F.shiftrightunsigned(x, 32)
-    lanes = lambda fingerprint: F.slice(fingerprint, EXACT_LANES + 1, COUNTERS)
-    squares = F.zip_with(lanes(left), lanes(right), lambda x, y: square(low(x) - low(y)) + square(high(x) - high(y)))
-    apart = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
-    different = apart / (2 * COUNTERS) / (left[end] + right[end])
-    return F.when(left == right, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - different))
+    def signs(fingerprint: Column) -> Column:
+        lanes = F.slice(fingerprint, EXACT_LANES + 1, COUNTERS)
+        counters = F.concat(F.transform(lanes, lambda x: x.bitwiseAND(F.lit(COUNTER_MASK))), F.transform(lanes, lambda x: F.shiftrightunsigned(x, 32)))
+        return F.transform(counters, lambda x: (x * 2 - fingerprint[end]).cast("double"))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+    shared = total(F.zip_with(signs(left), signs(right), lambda x, y: 2 * x * y))
+    squares = total(F.zip_with(signs(left), signs(right), lambda x, y: x * x + y * y))
+    return F.when(left == right, 1.0).otherwise(F.greatest(F.lit(0.0), shared / F.greatest(squares, F.lit(1.0))))
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:
