@@ -9,6 +9,7 @@ clock, each stamped with its own ``as_of``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -56,9 +57,10 @@ class Landed:
         return store.with_load_time(rows, run["as_of"])
 
 
-def seeded_store(spark: SparkSession, data_dir: str, job: str) -> ObservationStore:
-    """A new writable observation table seeded with the one in ``data_dir``."""
-    table = ObservationStore(f"{new_run_dir(spark, job)}/observations",
+def seeded_store(spark: SparkSession, data_dir: str, job: str, path: str | None = None) -> ObservationStore:
+    """A writable observation table seeded with the one in ``data_dir``: the
+    lasting one at ``path``, created if absent, or a new one for this run."""
+    table = ObservationStore(path or f"{new_run_dir(spark, job)}/observations",
                              (tables.table_path(data_dir, "observations"),))
     store.init_observation_table(spark, table)
     return table
@@ -183,17 +185,23 @@ def ingestion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       for c in ("responses", "failed", "decoded_rows", "new_rows")]))
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily entry point: apply the completed incremental run, rebuild the
+def daily_refresh(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                  marts_path: str | None = None, run_ids: Collection[int] | None = None) -> DataFrame:
+    """Daily entry point: apply the completed incremental runs, rebuild the
     three marts from the updated table, then grade all twenty checks on the
     staging rows and the rebuilt marts. Returns the quality report; a failed
-    check does not stop the job, the caller decides."""
+    check does not stop the job, the caller decides.
+
+    With ``table_path`` the rows are added to the lasting table there, so each
+    day builds on the days before. ``run_ids`` names the runs to apply, for
+    instance those since the last refresh; by default all are. ``marts_path`` is
+    a new folder for the marts; earlier builds stay as they are, and readers can
+    be pointed to the new one once its report is good."""
     landed = Landed.read(spark, data_dir)
-    folder = new_run_dir(spark, "daily_refresh")
-    table = ObservationStore(f"{folder}/observations", (tables.table_path(data_dir, "observations"),))
-    store.init_observation_table(spark, table)
-    apply_runs(spark, table, landed, landed.runs("incremental", "completed"))
-    paths = build_all_marts(spark, table.read(spark), f"{folder}/marts")
+    table = seeded_store(spark, data_dir, "daily_refresh", table_path)
+    runs = [run for run in landed.runs("incremental", "completed") if run_ids is None or run["run_id"] in run_ids]
+    apply_runs(spark, table, landed, runs)
+    paths = build_all_marts(spark, table.read(spark), marts_path or new_run_dir(spark, "daily_refresh-marts"))
     marts = {name: read_mart(spark, path, name) for name, path in paths.items()}
     return checks.quality_report(table.read(spark), marts)
 

@@ -9,8 +9,8 @@ asks the API again for an answer that may have changed in between.
 
 Paging takes two passes, because only a first page reveals the count: pass
 0 fetches offset 0 of every request; pass 1 fetches the further pages the
-landed first pages call for (``paged.page_plan``). Each pass overwrites its
-own folder, so rerunning a pass replaces it instead of duplicating it.
+landed first pages call for (``paged.page_plan``). Each fetch needs a landing
+folder of its own; responses landed earlier are never replaced.
 
 The number of fetch partitions bounds how many requests run at once against
 the API. The transport is any picklable callable
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import ssl
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -35,12 +36,15 @@ from pyspark.sql import types as T
 
 from macroseries.catalog import PAGE_LIMIT
 from macroseries.functions.dates import iso_text, lookback_start_date
+from macroseries.functions.responses import reported_count
 from macroseries.schemas import PAGE_BODIES, PAGE_REQUEST_KEY, QUOTE_BODIES, QUOTE_REQUEST_KEY
 from macroseries.session import ship_package
 from macroseries.sources import paged, quotes
 
 # Status recorded when no HTTP answer arrived (timeout, refused connection).
 NO_RESPONSE_STATUS = 599
+# Seconds before the first retry of a request that the server could not answer.
+RETRY_WAIT = 1.0
 
 PAGE_REQUEST_COLUMNS = ("run_id", "series_id", "entity", "desde", "hasta", "page_offset",
                         "page_limit")
@@ -70,13 +74,13 @@ class HttpTransport:
 
 
 def paged_text_usable(body: str | None) -> bool:
-    """Whether a paged response body parses with ``metadata`` and ``results``."""
+    """Whether a paged response body parses with ``results`` and a count, which
+    tells the further pages."""
     try:
         data = json.loads(body) if body is not None else None
-    except ValueError:
+        return data["results"] is not None and isinstance(data["metadata"]["resultset"]["count"], int)
+    except (ValueError, TypeError, KeyError):
         return False
-    return isinstance(data, dict) and data.get("metadata") is not None \
-        and data.get("results") is not None
 
 
 def quote_text_usable(body: str | None) -> bool:
@@ -96,11 +100,13 @@ def _landed_schema(request_columns, landing_schema):
 
 def fetch_responses(requests: DataFrame, request_columns, landing_schema, transport: Callable,
                     usable: Callable[[str | None], bool], max_attempts: int = 3,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, retry_wait: float = RETRY_WAIT) -> DataFrame:
     """One row per HTTP response to each request, retries included.
 
     A request is retried, within its task, until a status-200 usable body
-    arrives or ``max_attempts`` responses have landed.
+    arrives or ``max_attempts`` responses have landed. After an answer that
+    says the server is busy or out of order, the retry waits ``retry_wait``
+    seconds, and twice as long each further time.
     """
     schema = _landed_schema(request_columns, landing_schema)
     columns = schema.fieldNames()
@@ -117,6 +123,8 @@ def fetch_responses(requests: DataFrame, request_columns, landing_schema, transp
                                    "attempt": attempt})
                     if status == 200 and usable(body):
                         break
+                    if attempt + 1 < max_attempts and (status == 429 or status >= 500):
+                        time.sleep(retry_wait * 2 ** attempt)
             yield pd.DataFrame.from_records(landed, columns=columns)
 
     ship_package(requests.sparkSession)
@@ -158,7 +166,7 @@ def with_page_urls(requests: DataFrame, base_url: str) -> DataFrame:
 
 
 def _land(df: DataFrame, path: str, schema) -> DataFrame:
-    df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
+    df.select(*schema.fieldNames()).write.parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -178,17 +186,17 @@ def fetch_paged_series(spark: SparkSession, first_requests: DataFrame, transport
                        landing: str, base_url: str, max_attempts: int = 3,
                        partitions: int | None = None,
                        prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
-                       allow_unanswered: bool = False) -> DataFrame:
+                       allow_unanswered: bool = False, retry_wait: float = RETRY_WAIT) -> DataFrame:
     """Fetch every page of every request and land the raw responses.
 
-    ``prepare`` may add columns the transport reads to each request table
-    before it is fetched. Returns the landed responses of both passes. Raises
-    ``UnansweredRequests`` after landing them if a page has no usable response,
-    unless ``allow_unanswered``.
+    ``landing`` is a new folder. ``prepare`` may add columns the transport reads
+    to each request table before it is fetched. Returns the landed responses of
+    both passes. Raises ``UnansweredRequests`` after landing them if a page has
+    no usable response, unless ``allow_unanswered``.
     """
     def run_pass(requests: DataFrame, number: int) -> DataFrame:
         responses = fetch_responses(prepare(requests), PAGE_REQUEST_COLUMNS, PAGE_BODIES,
-                                    transport, paged_text_usable, max_attempts, partitions)
+                                    transport, paged_text_usable, max_attempts, partitions, retry_wait)
         return _land(_with_body_ids(responses, PAGE_REQUEST_COLUMNS, "page"),
                      f"{landing}/pass={number}", PAGE_BODIES)
 
@@ -197,7 +205,8 @@ def fetch_paged_series(spark: SparkSession, first_requests: DataFrame, transport
     run_pass(with_page_urls(further, base_url), 1)
     landed = spark.read.schema(PAGE_BODIES).parquet(f"{landing}/pass=0", f"{landing}/pass=1")
     if not allow_unanswered:
-        require_answers(landed, paged.usable_bodies(landed), PAGE_REQUEST_KEY)
+        counted = paged.usable_bodies(landed).where(reported_count(F.col("parsed")).isNotNull())
+        require_answers(landed, counted, PAGE_REQUEST_KEY)
     return landed
 
 
@@ -210,14 +219,14 @@ def quote_requests(entities: DataFrame, run: Row, url: str) -> DataFrame:
 def fetch_quote_feed(spark: SparkSession, requests: DataFrame, transport: Callable, landing: str,
                      max_attempts: int = 3, partitions: int | None = None,
                      prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
-                     allow_unanswered: bool = False) -> DataFrame:
+                     allow_unanswered: bool = False, retry_wait: float = RETRY_WAIT) -> DataFrame:
     """Fetch each entity's quote feed once for a run and land the responses.
 
-    Raises ``UnansweredRequests`` after landing them if a feed has no usable
-    response, unless ``allow_unanswered``.
+    ``landing`` is a new folder. Raises ``UnansweredRequests`` after landing them
+    if a feed has no usable response, unless ``allow_unanswered``.
     """
     responses = fetch_responses(prepare(requests), QUOTE_REQUEST_COLUMNS, QUOTE_BODIES, transport,
-                                quote_text_usable, max_attempts, partitions)
+                                quote_text_usable, max_attempts, partitions, retry_wait)
     landed = _land(_with_body_ids(responses, QUOTE_REQUEST_COLUMNS, "quote"), landing, QUOTE_BODIES)
     if not allow_unanswered:
         require_answers(landed, quotes.usable_bodies(landed), QUOTE_REQUEST_KEY)

@@ -37,16 +37,17 @@ def write_mart(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
     """Write a mart table.
 
     With ``only_touched_buckets`` the write replaces just the buckets present
-    in ``df`` (dynamic partition overwrite); otherwise it replaces the table.
+    in ``df`` (dynamic partition overwrite), for a table built in the same run;
+    otherwise ``path`` must be new.
     Rows are clustered by bucket and entity before the write, so each task
     writes few files.
     """
     out = (df.withColumn(BUCKET_COLUMN, entity_bucket(F.col("entity"), buckets))
              .repartition(F.col(BUCKET_COLUMN), F.col("entity"))
              .sortWithinPartitions("entity", "fecha"))
-    writer = out.write.mode("overwrite").partitionBy(BUCKET_COLUMN)
+    writer = out.write.partitionBy(BUCKET_COLUMN)
     if only_touched_buckets:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 

@@ -63,14 +63,24 @@ def test_a_request_that_always_fails_stops_the_fetch_after_landing(spark, tmp_pa
 
     entities = spark.createDataFrame([("E1",), ("E2",)], "entity string")
     with pytest.raises(fetch.UnansweredRequests, match="^1 requests"):
-        fetch.fetch_quote_feed(spark, fetch.quote_requests(entities, RUN, f"{BASE}/quotes"), failing, str(tmp_path / "quotes"))
+        fetch.fetch_quote_feed(spark, fetch.quote_requests(entities, RUN, f"{BASE}/quotes"), failing, str(tmp_path / "quotes"), retry_wait=0.01)
     assert spark.read.parquet(str(tmp_path / "quotes")).count() == 4
     with pytest.raises(fetch.UnansweredRequests, match="^1 requests"):
-        fetch.fetch_paged_series(spark, fetch.paged_first_requests([4], entities, RUN, BASE), failing, str(tmp_path / "pages"), BASE)
+        fetch.fetch_paged_series(spark, fetch.paged_first_requests([4], entities, RUN, BASE), failing, str(tmp_path / "pages"), BASE, retry_wait=0.01)
+
+
+def test_a_first_page_without_a_count_stops_the_fetch(spark, tmp_path):
+    def countless(request, attempt):
+        return 200, '{"metadata": {}, "results": [{"detalle": []}]}'
+
+    requests = fetch.paged_first_requests([4], spark.createDataFrame([("E1",)], "entity string"), RUN, BASE)
+    with pytest.raises(fetch.UnansweredRequests, match="^1 requests"):
+        fetch.fetch_paged_series(spark, requests, countless, str(tmp_path / "pages"), BASE)
 
 
 def test_usability_checks():
-    assert fetch.paged_text_usable('{"metadata": {}, "results": []}')
+    assert fetch.paged_text_usable('{"metadata": {"resultset": {"count": 0}}, "results": []}')
+    assert not fetch.paged_text_usable('{"metadata": {}, "results": []}')  # without a count, further pages are unknown
     assert not fetch.paged_text_usable('{"metadata": {}}')
     assert not fetch.paged_text_usable(None)
     assert fetch.quote_text_usable("[]") and not fetch.quote_text_usable('{"a": 1}')
