@@ -1,7 +1,7 @@
 """Jobs that build the indicator tables from a folder of stored tables.
 
-Each job reads ``observations`` from ``data_dir``, overwrites its mart table
-in a fresh folder below the shared folder, and returns the table as read back
+Each job reads ``observations`` from ``data_dir``, writes its mart table
+to a fresh folder below the shared folder, and returns the table as read back
 from storage, sorted by entity and date.
 """
 
@@ -17,13 +17,13 @@ from macroseries.sources.mart_tables import read_mart, write_mart
 
 
 def build_mart(spark: SparkSession, obs: DataFrame, name: str, path: str) -> DataFrame:
-    """Overwrite one mart table at ``path`` from ``obs`` and read it back."""
+    """Write one mart table to the new folder ``path`` from ``obs`` and read it back."""
     write_mart(mart_ops.MARTS[name](obs), path)
     return read_mart(spark, path, name)
 
 
 def build_all_marts(spark: SparkSession, obs: DataFrame, folder: str) -> dict[str, str]:
-    """Overwrite all three mart tables below ``folder``; returns their paths."""
+    """Write all three mart tables to new folders below ``folder``; returns their paths."""
     paths = {}
     for name in mart_ops.MARTS:
         paths[name] = f"{folder}/{name}"
@@ -53,7 +53,7 @@ def private_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and overwrite all three marts; returns one row per mart with
+    """Build all three marts anew; returns one row per mart with
     its path, row count and number of entities, read from the written tables."""
     folder = new_run_dir(spark, "marts")
     paths = build_all_marts(spark, tables.observations(spark, data_dir), folder)

@@ -1,7 +1,7 @@
 """Sink and reader of the indicator tables.
 
 A mart table is a Parquet folder partitioned by ``entity_bucket``, a stable
-hash of the entity. A full build overwrites every bucket; a refresh after a
+hash of the entity. A full build writes a new folder; a refresh after a
 load overwrites only the buckets of entities the load touched (dynamic
 partition overwrite), so the refresh rewrites a bounded share of the table
 and leaves the rest in place. Within each file rows are sorted by entity and
