@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macroseries.llm import (chat_format, fingerprints, line_templates, mixing, near_duplicates, packing, quality, token_files, tokens,
-                             toxicity, vector_search, words)
+                             toxicity, vector_search, word_model, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " \n\t ", "one", "it's  two\n\nlines\n", "é ü　x <|endoftext|>", "a b c d e f g " * 3000]
@@ -152,6 +152,27 @@ def test_probabilities_sum_to_one_and_junk_is_not_kept(spark):
     assert sum(r["keep"] for r in found[:60]) >= 55 and not found[60]["keep"] and not found[61]["keep"]
 
 
+def test_word_chances_sum_to_one(spark):
+    trusted = table(spark, [prose(i, 80) for i in range(40)]).select("text", (F.col("doc_id") % 2).cast("int").alias("model"))
+    models, seen, gains = (x.toPandas() for x in word_model.fit_word_model(trusted))
+    assert len(models) == 2
+    for model, unknown in models.itertuples(index=False):
+        own = seen[seen.model == model].set_index("word")
+        assert np.isclose(own.chance.sum() + unknown, 1)
+        pairs = gains[gains.before.isin(own.index)]
+        more = (np.expm1(pairs.gain) * own.chance[pairs.word].to_numpy()).groupby(pairs.before).sum()
+        assert np.allclose(own.left * (1 + more), 1)
+
+
+def test_shuffled_words_are_not_kept(spark):
+    draw = random.Random(6)
+    phrases = [prose(i, 12) for i in range(40)]
+    texts = [" ".join(draw.choices(phrases, k=12)) for _ in range(100)]
+    texts += [" ".join(draw.sample(t.split(), 144)) for t in texts[80:]]
+    found = quality.classify_quality(table(spark, texts), table(spark, texts).where("doc_id < 80")).orderBy("doc_id").collect()
+    assert sum(r["keep"] for r in found[:100]) >= 90 and not any(r["keep"] for r in found[100:])
+
+
 def test_neighbours_reach_the_recall(spark):
     draw = np.random.default_rng(4)
     data = draw.standard_normal((3000, 16))
