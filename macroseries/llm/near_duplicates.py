@@ -223,11 +223,14 @@ def _region_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     rest = np.zeros((3, 0), np.int64)
     last_large = None
 
-    def emit(rows: np.ndarray) -> pa.RecordBatch:
-        nonlocal last_large
+    def distinct(rows: np.ndarray) -> np.ndarray:
         new = np.ones(rows.shape[1], bool)
         new[1:] = (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])
-        pivot, node, n = rows = rows[:, new]
+        return rows[:, new]
+
+    def emit(rows: np.ndarray) -> pa.RecordBatch:
+        nonlocal last_large
+        pivot, node, n = rows
         opening = np.flatnonzero(np.diff(pivot, prepend=pivot[:1] - 1))
         sizes = np.diff(np.append(opening, len(pivot)))
         large = np.repeat((sizes > SMALL_REGION) | (pivot[opening] == last_large), sizes)
@@ -247,7 +250,7 @@ def _region_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                 "n": np.concatenate([none, n[large]])})
 
     for batch in batches:
-        rows = np.concatenate([rest, np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])], axis=1)
+        rows = distinct(np.concatenate([rest, np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])], axis=1))
         ready = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
         if rows.shape[1] - ready > 100 * SMALL_REGION:
             ready = rows.shape[1] - SMALL_REGION - 1  # a large region need not be held until it ends

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.similar_documents(table(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_many_copies_do_not_part_a_small_region():
+    nodes = np.array([1] + [2] * 4000 + [3])
+    rows = [pa.record_batch({"pivot": np.full(len(x), 9), "node": x, "n": np.full(len(x), 50)}) for x in np.array_split(nodes, 3)]
+    found = [(r["a"], r["b"]) for batch in near_duplicates._region_pairs(iter(rows)) for r in batch.to_pylist()]
+    assert sorted(found) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_region_join_connects_exactly_the_linked_sets():
     draw = np.random.default_rng(5)
     base = [draw.integers(0, 2 ** 63, 100, dtype=np.uint64) for _ in range(4)]
@@ -189,7 +197,6 @@ def test_neighbours_reach_the_recall(spark):
 
 
 def test_words_split_at_ascii_blanks_only():
-    import pyarrow as pa
     part = next(words.slices(pa.array(["a b c\x1fd\x0be", "f"])))
     found = words.find_words(part)
     assert [part.data[a:b].tobytes().decode() for a, b in zip(found.starts, found.ends)] == ["a b", "c\x1fd", "e", "f"]
