@@ -2,7 +2,7 @@
 
 The tokenizer splits a text before it merges bytes, and no token crosses such a
 split. Texts are cut here at places where the tokenizer always splits, whatever
-surrounds them; each distinct piece is encoded once per Python worker by the
+surrounds them, but never inside the string of an added token; each distinct piece is encoded once per Python worker by the
 ``tokenizers`` library and its ids are copied to wherever the piece stands.
 """
 
@@ -63,7 +63,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -89,11 +89,25 @@ class Encoder:
         self.starts = np.insert(self.starts, places, starts)
         self.lengths = np.insert(self.lengths, places, lengths)
 
+    def _cuts(self, part: Slice, raw: bytes) -> np.ndarray:
+        """The cut points of the slice, without those inside an added token."""
+        cuts = cut_points(part)
+        kept = np.ones(len(cuts), bool)
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                end = at + len(token)
+                if np.searchsorted(part.offsets, at, "right") == np.searchsorted(part.offsets, end):  # within one document
+                    kept[np.searchsorted(cuts, at, "right"):np.searchsorted(cuts, end)] = False
+                at = raw.find(token, at + 1)
+        return cuts[kept]
+
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the slice's documents, and the number of ids of each document."""
-        cuts = cut_points(part)
         if len(part.data) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(part), np.int64)
+        raw = part.data.tobytes()
+        cuts = self._cuts(part, raw)
         starts, ends = cuts[:-1], cuts[1:]
         keys, first, place = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
@@ -102,7 +116,6 @@ class Encoder:
         new = known == len(self.keys)
         new[~new] = self.keys[known[~new]] != keys[~new]
         if new.any():
-            raw = part.data.tobytes()
             self._learn(keys[new], [raw[starts[i]:ends[i]].decode() for i in first[new]])
             known = np.searchsorted(self.keys, keys)
         lengths = self.lengths[known][place]

@@ -6,11 +6,13 @@ All texts are made up for the tests.
 import hashlib
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from macroseries.llm import (chat_format, fingerprints, line_templates, mixing, near_duplicates, packing, quality, token_files, tokens,
                              toxicity, vector_search, word_model, words)
@@ -28,8 +30,13 @@ def table(spark, texts, source=lambda i: f"s{i % 3}"):
     return spark.createDataFrame([(i, t, "en", source(i), len(t or "")) for i, t in enumerate(texts)], SCHEMA)
 
 
+@lru_cache
+def tokenizer():
+    return Tokenizer.from_file(tokens.default_tokenizer())
+
+
 def encode(text):
-    return tokens.encoder(tokens.default_tokenizer()).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def test_near_duplicates_match_brute_force(spark):
@@ -63,6 +70,12 @@ def test_many_copies_do_not_part_a_small_region():
     assert sorted(found) == [(1, 2), (1, 3), (2, 3)]
 
 
+def test_added_tokens_are_found_within_documents_only():
+    texts = ["a <|endoftext|> b", "x<|endoftext|><|endoftext|>\n\n<|endoftext|>y", "ends in <|endof", "text|> begins", "  <|endoftext|>  "]
+    ids, counts = tokens.Encoder(tokens.default_tokenizer()).encode(next(words.slices(pa.array(texts))))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [encode(t) for t in texts]
+
+
 def test_region_join_connects_exactly_the_linked_sets():
     draw = np.random.default_rng(5)
     base = [draw.integers(0, 2 ** 63, 100, dtype=np.uint64) for _ in range(4)]
