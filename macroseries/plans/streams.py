@@ -8,6 +8,7 @@ sink. Sinks and checkpoints live in a fresh folder below the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macroseries.operators.store import ObservationStore, init_observation_table
 from macroseries.schemas import OBSERVATIONS, PAGE_BODIES, QUOTE_BODIES
@@ -22,8 +23,8 @@ STORED_FILES = 1000
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """The whole table as a stream, whether it is one file or a folder of them. Many files
-    make one micro-batch, so rows are compared whatever order their files are listed in."""
+    """The whole table as a stream, whether it is one file or a folder of them. Files come
+    in any order, and in several micro-batches if there are many."""
     return file_stream(spark, f"{data_dir}/{name}.parque[t]", schema, files_per_batch=STORED_FILES)
 
 
@@ -53,18 +54,23 @@ def _append_to_parquet(df: DataFrame, folder: str):
 
 def streaming_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows arriving more than seven days behind the newest date already
-    seen for their series and entity."""
+    seen for their series and entity. Files need not come in the order of their
+    loads, so rows are compared once all have arrived."""
     folder = new_run_dir(spark, "streaming_late_rows")
     stream = _stream(spark, data_dir, "observations", OBSERVATIONS)
-    run_to_end(_append_to_parquet(monitors.flag_late_rows(stream), folder))
-    return spark.read.schema(monitors.LATE_ROWS).parquet(f"{folder}/rows")
+    arrived = stream.select("variable", "entity", "fecha", "valor", "ingested_at")
+    run_to_end(_append_to_parquet(arrived, folder))
+    return monitors.late_rows_batch(spark.read.schema(arrived.schema).parquet(f"{folder}/rows"))
 
 
 def streaming_fx_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exchange-rate gap maintained as both rates arrive."""
+    """The exchange-rate gap maintained as both rates arrive. Files come in any order,
+    so rates are awaited for as long as the table's dates reach."""
     folder = new_run_dir(spark, "streaming_fx_gap")
     stream = _stream(spark, data_dir, "observations", OBSERVATIONS)
-    gap = monitors.fx_gap_stream(stream)
+    dates = spark.read.schema(OBSERVATIONS).parquet(tables.table_path(data_dir, "observations"))
+    days = dates.agg(F.datediff(F.max("fecha"), F.min("fecha"))).first()[0] or 0
+    gap = monitors.fx_gap_stream(stream, f"{days + 1} days")
     run_to_end(_append_to_parquet(gap, folder))
     return spark.read.schema(gap.schema).parquet(f"{folder}/rows")
 

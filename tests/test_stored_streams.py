@@ -27,6 +27,23 @@ def test_a_folder_of_parts_gives_the_same_rows(spark, layouts, job):
     assert one.exceptAll(parts).count() == parts.exceptAll(one).count() == 0
 
 
+@pytest.mark.parametrize("job", [streams.streaming_late_rows, streams.streaming_fx_gap])
+def test_several_micro_batches_give_the_same_rows(spark, tmp_path, monkeypatch, job):
+    # Made-up rates: ten years of history, whose newest part is read first.
+    source = spark.read.parquet(f"{DATA}/sf0.001/observations.parquet")
+    older = source.withColumn("fecha", F.date_sub("fecha", 3650)).withColumn("ingested_at", F.expr("ingested_at - interval 3650 days"))
+    for part, rows in enumerate([source, older]):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/observations.parquet")
+        for name in os.listdir(f"{tmp_path}/observations.parquet"):
+            if name.endswith(".parquet") and os.path.getmtime(path := f"{tmp_path}/observations.parquet/{name}") > 2e9 * 0.8:
+                os.utime(path, (1e9 + part, 1e9 + part))
+    whole = job(spark, str(tmp_path))
+    monkeypatch.setattr(streams, "STORED_FILES", 1)
+    parts = job(spark, str(tmp_path))
+    assert whole.where("fecha < '2018-01-01'").count() > 0
+    assert whole.exceptAll(parts).count() == parts.exceptAll(whole).count() == 0
+
+
 def test_gap_of_hand_computed_rows(spark, tmp_path):
     # Made-up rates: 1000 against 800 is 25 %; a date with one rate has no gap.
     rows = spark.createDataFrame([("tipo_cambio_minorista", "a", "2024-01-02", 800.0), ("dolar_blue", "a", "2024-01-02", 1000.0),
