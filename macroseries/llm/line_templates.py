@@ -5,14 +5,14 @@ first words. In a leaf, lines that agree in most places share a template, whose
 other places are variable fields. A template that recurs in otherwise different
 documents is boilerplate and its lines are dropped. Copies of one document
 repeat all of each other's lines; to tell them apart, each line carries minimum
-hashes of the rest of its document, of which copies share at least one.
+hashes of the rest of its document, of which copies share more than half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from operator import and_
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,11 @@ MIN_WORDS, GENERAL_WORDS = 3, 8
 LEADING_WORDS = 3
 #: Places of a template; longer lines have several words in a place. Share of places that must agree.
 PLACES, AGREEING = 16, 0.8
-#: Minimum hashes of the rest of the document.
-ANCHORS = 8
+#: Minimum hashes of the rest of the document, of 16 bits each, four to a column.
+ANCHORS = 32
 
-ANCHOR_COLUMNS = [f"anchor_{i}" for i in range(ANCHORS)]
-LINES = "document long, number int, leaf long, line long, places binary, " + ", ".join(f"{c} int" for c in ANCHOR_COLUMNS)
+ANCHOR_COLUMNS = [f"anchor_{i}" for i in range(ANCHORS // 4)]
+LINES = "document long, number int, leaf long, line long, places binary, " + ", ".join(f"{c} long" for c in ANCHOR_COLUMNS)
 
 
 def parse_lines(part: Slice) -> dict[str, np.ndarray]:
@@ -67,6 +67,7 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
     begins = np.flatnonzero(np.diff(line * PLACES + place, prepend=-1))
     places = np.zeros((len(counts), PLACES), np.uint16)
     places[line[begins], place[begins]] = mix(np.add.reduceat(placed, begins)) >> np.uint64(48)
+    lines = mix(np.add.reduceat(placed, first))
     leaf = mix(counts.astype(np.uint64))
     for i in range(LEADING_WORDS):
         leaf = mix(leaf + hashes[first + i])
@@ -74,14 +75,14 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
     pairs = mix(exact + np.roll(exact, -1) * np.uint64(3))
     opening = np.flatnonzero(np.diff(row, prepend=-1))
     document = np.cumsum(np.diff(row, prepend=-1) > 0) - 1
-    anchors = {}
-    for i, name in enumerate(ANCHOR_COLUMNS):
-        least = np.minimum.reduceat(pairs * np.uint64(2 * i * 0x9E3779B97F4A7C1 + 1), first)
+    anchors = {name: np.zeros(len(counts), np.uint64) for name in ANCHOR_COLUMNS}
+    for i in range(ANCHORS):
+        least = np.minimum.reduceat(pairs * np.uint64((2 * i * 0x9E3779B97F4A7C1 + 1) % 2 ** 64), first)
         lowest = np.minimum.reduceat(least, opening)[document]
         others = np.minimum.reduceat(np.where(least == lowest, np.uint64(2 ** 64 - 1), least), opening)[document]
-        anchors[name] = (np.where(least == lowest, others, lowest) >> np.uint64(33)).astype(np.int32)
+        anchors[ANCHOR_COLUMNS[i // 4]] |= (mix(np.where(least == lowest, others, lowest)) & np.uint64(0xFFFF)) << np.uint64(16 * (i % 4))
     return {"row": row, "number": number.astype(np.int32), "leaf": leaf.view(np.int64),
-            "line": mix(np.add.reduceat(placed, first)).view(np.int64), "places": places} | anchors
+            "line": lines.view(np.int64), "places": places} | {name: values.view(np.int64) for name, values in anchors.items()}
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +141,9 @@ def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     found = lines.select("document", "line", *ANCHOR_COLUMNS).join(names, "line")
     one = F.struct("document", *ANCHOR_COLUMNS)
     ends = found.groupBy("template").agg(F.count("*").alias("n"), F.min(one).alias("first"), F.max(one).alias("last")).where(F.col("n") >= min_documents)
-    apart = lambda end: F.sum(reduce(and_, (F.col(c) != F.col(end)[c] for c in ANCHOR_COLUMNS)).cast("int"))
+    equal = lambda end, c, bits: (F.shiftrightunsigned(F.col(c).bitwiseXOR(F.col(end)[c]), bits).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int")
+    agreeing = lambda end: reduce(add, (equal(end, c, bits) for c in ANCHOR_COLUMNS for bits in (0, 16, 32, 48)))
+    apart = lambda end: F.sum((agreeing(end) <= ANCHORS // 2).cast("int"))
     often = (found.join(ends, "template").groupBy("template").agg(F.least(apart("first"), apart("last")).alias("others"))
              .where(F.col("others") >= min_documents - 1))
     return names.join(often, "template", "left_semi").select("line")

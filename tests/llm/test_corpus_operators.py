@@ -158,6 +158,13 @@ def test_lines_that_recur_in_different_documents_go_and_copies_stay(spark):
     assert [r["text"] for r in rows[10:]] == copies + [None, ""]
 
 
+def test_footers_of_several_lines_go(spark):
+    footer = "\n".join(prose(2000 + i, 10) for i in range(4))
+    own = [prose(i, 45) for i in range(20)]
+    rows = line_templates.drop_recurring_lines(table(spark, [f"{t}\n{footer}" for t in own])).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == own
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     found = toxicity.document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic is not null").toPandas()
