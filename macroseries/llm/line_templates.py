@@ -30,6 +30,10 @@ MIN_WORDS, GENERAL_WORDS = 3, 8
 LEADING_WORDS = 3
 #: Places of a template; longer lines have several words in a place. Share of places that must agree.
 PLACES, AGREEING = 16, 0.8
+#: Words without a digit that lines of a template share at least, and their share of its places; other lines recur only word for word.
+FIXED_WORDS, FIXED_SHARE = 3, 0.5
+#: What stands for a number among the places.
+NUMBER = 1
 #: Minimum hashes of the rest of the document, of 16 bits each, four to a column.
 ANCHORS = 32
 
@@ -38,7 +42,7 @@ LINES = "document long, number int, leaf long, line long, places binary, " + ",
 
 
 def parse_lines(part: Slice) -> dict[str, np.ndarray]:
-    """The lines of a slice with at least MIN_WORDS words, as columns; words with a digit are variable."""
+    """The lines of a slice with at least MIN_WORDS words, as columns; words with a digit are variable if enough others stay."""
     feeds = np.flatnonzero(part.data == 10) + 1
     starts = np.sort(np.concatenate([part.offsets[:-1], feeds]))
     row = np.repeat(np.arange(len(part)), 1 + np.diff(np.searchsorted(feeds, part.offsets, "right")))
@@ -48,7 +52,7 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
     hashes = span_hashes(data, words.starts, words.ends)
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
     exact = hashes.copy()
-    hashes[digits[words.ends] > digits[words.starts]] = 1
+    hashes[digits[words.ends] > digits[words.starts]] = NUMBER
 
     line = np.searchsorted(starts, words.starts, "right") - 1
     counts = np.bincount(line, minlength=len(starts))
@@ -60,17 +64,22 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
         return {}
     line = np.repeat(np.arange(len(counts)), counts)
     first = np.cumsum(counts) - counts
+    worded = np.add.reduceat((hashes != NUMBER).astype(np.int64), first)
+    general = worded >= np.maximum(FIXED_WORDS, FIXED_SHARE * counts)
+    hashes = np.where(general[line], hashes, exact)
     position = np.arange(len(line)) - first[line]
     placed = mix(hashes + position.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
     place = np.where(counts[line] <= PLACES, position, position * PLACES // counts[line])
     begins = np.flatnonzero(np.diff(line * PLACES + place, prepend=-1))
     places = np.zeros((len(counts), PLACES), np.uint16)
-    places[line[begins], place[begins]] = mix(np.add.reduceat(placed, begins)) >> np.uint64(48)
+    numbers = np.logical_and.reduceat(hashes == NUMBER, begins)
+    places[line[begins], place[begins]] = np.where(numbers, NUMBER, np.maximum(mix(np.add.reduceat(placed, begins)) >> np.uint64(48), NUMBER + 1))
     lines = mix(np.add.reduceat(placed, first))
     leaf = mix(counts.astype(np.uint64))
     for i in range(LEADING_WORDS):
         leaf = mix(leaf + hashes[first + i])
+    leaf = np.where(general, leaf, lines)
 
     pairs = mix(exact + np.roll(exact, -1) * np.uint64(3))
     opening = np.flatnonzero(np.diff(row, prepend=-1))
@@ -107,7 +116,9 @@ class Leaf:
         """The name of the template that the line belongs to, a new one if none agrees well enough."""
         used = np.count_nonzero(places)
         if used >= GENERAL_WORDS and len(self.names):
-            agree = ((self.places == places) & self.fixed & (places > 0)).sum(axis=1)
+            same = (self.places == places) & self.fixed & (places > 0)
+            worded = (same & (places != NUMBER)).sum(axis=1)
+            agree = np.where(worded >= max(FIXED_WORDS, FIXED_SHARE * used), same.sum(axis=1), 0)
             best = int(agree.argmax())
             if agree[best] >= AGREEING * used:
                 self.fixed[best] &= self.places[best] == places

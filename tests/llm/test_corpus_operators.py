@@ -165,6 +165,13 @@ def test_footers_of_several_lines_go(spark):
     assert [r["text"] for r in rows] == own
 
 
+def test_number_tables_stay(spark):
+    draw = random.Random(8)
+    texts = ["\n".join(" ".join(str(draw.randint(0, 10 ** 6)) for _ in range(4 + 6 * (j % 2))) for j in range(6)) + "\n" + prose(50 + i, 40) for i in range(8)]
+    rows = line_templates.drop_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == texts
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     found = toxicity.document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic is not null").toPandas()
