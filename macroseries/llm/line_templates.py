@@ -139,7 +139,7 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if key != current:
                 current, leaf = key, Leaf()
             names.append(leaf.assign(line, own))
-        yield pa.record_batch({"line": batch.column("line"), "template": pa.array(names, pa.int64())})
+        yield pa.record_batch({"line": batch.column("line"), "template": pa.array(names, pa.int64()), "n": batch.column("n")})
 
 
 def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -147,11 +147,13 @@ def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     distinct = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.any_value("places").alias("places"))
     crowded = distinct.groupBy("leaf").agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
     ordered = (distinct.join(crowded, "leaf", "left_semi").repartition("leaf")
-               .sortWithinPartitions("leaf", F.desc("n"), "line").select("leaf", "line", "places"))
-    names = stored(map_batches(ordered, _templates, "line long, template long"), "line-templates")
+               .sortWithinPartitions("leaf", F.desc("n"), "line").select("leaf", "line", "places", "n"))
+    every = stored(map_batches(ordered, _templates, "line long, template long, n long"), "line-templates")
+    frequent = every.groupBy("template").agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
+    names = stored(every.select("line", "template").join(frequent, "template", "left_semi"), "frequent-templates")
     found = lines.select("document", "line", *ANCHOR_COLUMNS).join(names, "line")
     one = F.struct("document", *ANCHOR_COLUMNS)
-    ends = found.groupBy("template").agg(F.count("*").alias("n"), F.min(one).alias("first"), F.max(one).alias("last")).where(F.col("n") >= min_documents)
+    ends = found.groupBy("template").agg(F.min(one).alias("first"), F.max(one).alias("last"))
     equal = lambda end, c, bits: (F.shiftrightunsigned(F.col(c).bitwiseXOR(F.col(end)[c]), bits).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int")
     agreeing = lambda end: reduce(add, (equal(end, c, bits) for c in ANCHOR_COLUMNS for bits in (0, 16, 32, 48)))
     apart = lambda end: F.sum((agreeing(end) <= ANCHORS // 2).cast("int"))
