@@ -27,7 +27,9 @@ PIECE_BPE = "piece_bpe_32k.model"
 MARKER = "▁"
 SPACE = 0x20
 #: Marked words a worker remembers, and the longest that it does; beyond the first, it starts afresh.
-REMEMBERED, LONGEST = 300_000, 64
+REMEMBERED, LONGEST = 200_000, 64
+#: Documents decoded at once.
+DECODED = 500
 
 ENCODED_COLUMNS = "doc_id long, n_tokens long, ids binary"
 
@@ -68,33 +70,35 @@ class PieceTable:
         self._forget()
 
     def _forget(self) -> None:
-        self.ids = {b"": [self.model.piece_to_id(MARKER)]}
+        self.ids = {b"": self._packed([self.model.piece_to_id(MARKER)])}
 
-    def segment(self, word: bytes) -> list[int]:
-        """The ids of a marked word, given without its first marker."""
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def segment(self, word: bytes) -> bytes:
+        """The ids of a marked word, given without its first marker, as little-endian unsigned 32-bit integers."""
         ids = self.ids.get(word)
         if ids is None:
-            ids = self.model.encode(word.decode())
+            ids = self._packed(self.model.encode(word.decode()))
             if len(word) <= LONGEST:
                 self.ids[word] = ids
         return ids
 
-    def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the slice's documents, and the number of ids before each document and after the last.
-
-        Each document begins and ends with the model's ids for that.
-        """
+    def encode(self, part: Slice) -> pa.BinaryArray:
+        """The ids of each document of the slice, packed; they begin and end with the model's ids for that."""
         starts, ends, bounds = marked_words(part)
         raw = part.data.tobytes()
         _, distinct, place = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
         if len(self.ids) > REMEMBERED:
             self._forget()
         table = [self.segment(raw[a:b]) for a, b in zip(starts[distinct].tolist(), ends[distinct].tolist())]
-        table += [[self.model.bos_id()], [self.model.eos_id()]]
+        table += [self._packed([self.model.bos_id()]), self._packed([self.model.eos_id()])]
         begin, end = len(table) - 2, len(table) - 1
         words = np.insert(place, np.column_stack([bounds[:-1], bounds[1:]]).ravel(), np.tile([begin, end], len(part)))
-        joined = pa.array(table, pa.list_(pa.uint32())).take(pa.array(words))
-        return joined.values.to_numpy(), joined.offsets.to_numpy()[bounds + 2 * np.arange(len(bounds))]
+        _, offsets, ids = pa.array(table, pa.binary()).take(pa.array(words)).buffers()
+        offsets = np.frombuffer(offsets, np.int32)[bounds + 2 * np.arange(len(bounds))]
+        return pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), ids])
 
 
 @lru_cache(maxsize=1)
@@ -115,11 +119,9 @@ def encode_pieces(documents: DataFrame, model: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(pc.replace_substring(batch.column("text"), MARKER, " ")):  # the library takes both as markers
-                ids, offsets = piece_table(model).encode(part)
-                yield pa.record_batch([
-                    batch.column("doc_id").slice(part.first, len(part)).cast(pa.int64()), pa.array(np.diff(offsets), pa.int64()),
-                    pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])],
-                    ["doc_id", "n_tokens", "ids"])
+                ids = piece_table(model).encode(part)
+                n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+                yield pa.record_batch([batch.column("doc_id").slice(part.first, len(part)).cast(pa.int64()), n_tokens, ids], ["doc_id", "n_tokens", "ids"])
 
     return map_batches(documents.select("doc_id", "text"), encode, ENCODED_COLUMNS)
 
@@ -130,7 +132,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = piece_table(model).model
-        for batch in batches:
+        for batch in (whole.slice(at, DECODED) for whole in batches for at in range(0, whole.num_rows, DECODED)):
             texts = [library.decode(np.frombuffer(ids.as_buffer(), "<u4").tolist()) for ids in batch.column("ids")]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 

@@ -36,12 +36,13 @@ def test_random_texts_match_the_library(library):
     draw = random.Random(3)
     texts = ["".join(draw.choice([" ", " ", "the", "un", "ing", "é", "\n", "▁", "1", "😀", "ß", "<", "\xa0"]) for _ in range(draw.randrange(40))) for _ in range(5000)]
     table = pieces.PieceTable(pieces.default_model())
-    ids, offsets = table.encode(next(words.slices(pa.array([t.replace("▁", " ") for t in texts]))))
-    assert [x.tolist() for x in np.split(ids, offsets[1:-1])] == [whole(library, t)[0] for t in texts]
+    found = table.encode(next(words.slices(pa.array([t.replace("▁", " ") for t in texts]))))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found.to_pylist()] == [whole(library, t)[0] for t in texts]
 
 
 def test_a_forgetful_table_gives_the_same_ids(library, monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED", 2)
     table = pieces.PieceTable(pieces.default_model())
     for text in ("one two three four", "five six one two", ""):
-        assert table.encode(next(words.slices(pa.array([text]))))[0].tolist() == whole(library, text)[0]
+        ids = table.encode(next(words.slices(pa.array([text]))))[0].as_py()
+        assert np.frombuffer(ids, "<u4").tolist() == whole(library, text)[0]
