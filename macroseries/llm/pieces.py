@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +107,21 @@ def piece_table(path: str) -> PieceTable:
     return PieceTable(path)
 
 
+def _encoded(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(pc.replace_substring(batch.column("text"), MARKER, " ")):  # the library takes both as markers
+            ids = piece_table(model).encode(part)
+            n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+            yield pa.record_batch([batch.column("doc_id").slice(part.first, len(part)).cast(pa.int64()), n_tokens, ids], ["doc_id", "n_tokens", "ids"])
+
+
+def _decoded(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    library = piece_table(model).model
+    for batch in (whole.slice(at, DECODED) for whole in batches for at in range(0, whole.num_rows, DECODED)):
+        texts = [library.decode(np.frombuffer(ids.as_buffer(), "<u4").tolist()) for ids in batch.column("ids")]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
 def encode_pieces(documents: DataFrame, model: str | None = None) -> DataFrame:
     """Encode the texts of ``documents`` (doc_id, text); one row each, other columns are ignored.
 
@@ -114,32 +129,21 @@ def encode_pieces(documents: DataFrame, model: str | None = None) -> DataFrame:
     begin and end ids included. A null text counts as empty and has those two
     alone. Rows with the same doc_id stay apart; an empty table gives an empty one.
     """
-    model = model or default_model()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(pc.replace_substring(batch.column("text"), MARKER, " ")):  # the library takes both as markers
-                ids = piece_table(model).encode(part)
-                n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
-                yield pa.record_batch([batch.column("doc_id").slice(part.first, len(part)).cast(pa.int64()), n_tokens, ids], ["doc_id", "n_tokens", "ids"])
-
-    return map_batches(documents.select("doc_id", "text"), encode, ENCODED_COLUMNS)
+    return map_batches(documents.select("doc_id", "text"), partial(_encoded, model or default_model()), ENCODED_COLUMNS)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """The rows of ``encode_pieces`` with ``text``, as the library decodes the ids."""
-    model = model or default_model()
+    return map_batches(encoded, partial(_decoded, model or default_model()), ENCODED_COLUMNS + ", text string")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = piece_table(model).model
-        for batch in (whole.slice(at, DECODED) for whole in batches for at in range(0, whole.num_rows, DECODED)):
-            texts = [library.decode(np.frombuffer(ids.as_buffer(), "<u4").tolist()) for ids in batch.column("ids")]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return map_batches(encoded, decode, ENCODED_COLUMNS + ", text string")
+def encode_and_decode(documents: DataFrame, model: str | None = None) -> DataFrame:
+    """``decode_pieces(encode_pieces(documents))`` in one pass, so that ids need not leave the Python worker in between."""
+    model = model or default_model()
+    return map_batches(documents.select("doc_id", "text"), lambda batches: _decoded(model, _encoded(model, batches)), ENCODED_COLUMNS + ", text string")
 
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents, decode their ids, and describe both."""
-    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"))).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))

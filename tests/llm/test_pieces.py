@@ -26,6 +26,7 @@ def test_documents_match_the_library(spark, library):
     rows = list(enumerate(ODD)) + [(None, "no id"), (1, "the same id")]
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, ids string, n_tokens int")
     found = pieces.decode_pieces(pieces.encode_pieces(docs)).collect()
+    assert pieces.encode_and_decode(docs).collect() == found
     expected = [(i, len(ids), np.array(ids, "<u4").tobytes(), text) for i, t in rows for ids, text in [whole(library, t)]]
     key = lambda row: (row[0] is None, row[0] or 0, row[2])
     assert sorted(((r["doc_id"], r["n_tokens"], bytes(r["ids"]), r["text"]) for r in found), key=key) == sorted(expected, key=key)
