@@ -24,6 +24,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,21 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, batch_rows: int | None = No
     return batch.join(stored_keys, keys, "left_anti")
 
 
+def first_reports(rows: DataFrame, source: str, clock: str) -> DataFrame:
+    """All rows of each key from the first ``source`` that reports it, by ``clock`` and then by ``source``.
+
+    Rows with a NULL in their key equal no other and all stay. The first source of
+    a key is a grouped minimum, which Spark combines before it shuffles, and rows
+    are kept by a semi-join on key and source, so copies of a key never have to
+    meet in one task.
+    """
+    keys = list(OBSERVATION_KEY)
+    whole = reduce(Column.__and__, (F.col(key).isNotNull() for key in keys))
+    firsts = rows.where(whole).groupBy(*keys).agg(F.min(F.struct(clock, source)).alias("first"))
+    kept = rows.join(firsts.select(*keys, F.col(f"first.{source}").alias(source)), [*keys, source], "left_semi")
+    return kept.unionByName(rows.where(~whole))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder.
 

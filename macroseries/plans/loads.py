@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from macroseries.operators import checks, profiles, store
 from macroseries.operators import marts as mart_ops
 from macroseries.operators.store import AppendResult, ObservationStore
-from macroseries.plans.marts import build_all_marts
+from macroseries.plans.marts import build_all_marts, replace_all_marts
 from macroseries.session import new_run_dir
 from macroseries.sources import batch as batches
 from macroseries.sources import tables
@@ -195,13 +195,12 @@ def daily_refresh(spark: SparkSession, data_dir: str, table_path: str | None = N
     With ``table_path`` the rows are added to the lasting table there, so each
     day builds on the days before. ``run_ids`` names the runs to apply, for
     instance those since the last refresh; by default all are. ``marts_path`` is
-    a new folder for the marts; earlier builds stay as they are, and readers can
-    be pointed to the new one once its report is good."""
+    the marts folder whose current marts are replaced."""
     landed = Landed.read(spark, data_dir)
     table = seeded_store(spark, data_dir, "daily_refresh", table_path)
     runs = [run for run in landed.runs("incremental", "completed") if run_ids is None or run["run_id"] in run_ids]
     apply_runs(spark, table, landed, runs)
-    paths = build_all_marts(spark, table.read(spark), marts_path or new_run_dir(spark, "daily_refresh-marts"))
+    paths = replace_all_marts(spark, table.read(spark), marts_path or new_run_dir(spark, "daily_refresh-marts"))
     marts = {name: read_mart(spark, path, name) for name, path in paths.items()}
     return checks.quality_report(table.read(spark), marts)
 

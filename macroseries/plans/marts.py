@@ -1,8 +1,8 @@
 """Jobs that build the indicator tables from a folder of stored tables.
 
-Each job reads ``observations`` from ``data_dir``, writes its mart table
-to a fresh folder below the shared folder, and returns the table as read back
-from storage, sorted by entity and date.
+Each job reads ``observations`` from ``data_dir``, replaces its mart table in the
+folder below the shared folder that is kept for ``data_dir``, and returns the
+table as read back from storage, sorted by entity and date.
 """
 
 from __future__ import annotations
@@ -11,15 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.operators import marts as mart_ops
-from macroseries.session import new_run_dir
+from macroseries.session import kept_dir
 from macroseries.sources import tables
-from macroseries.sources.mart_tables import read_mart, write_mart
-
-
-def build_mart(spark: SparkSession, obs: DataFrame, name: str, path: str) -> DataFrame:
-    """Write one mart table to the new folder ``path`` from ``obs`` and read it back."""
-    write_mart(mart_ops.MARTS[name](obs), path)
-    return read_mart(spark, path, name)
+from macroseries.sources.mart_tables import current_mart, read_mart, replace_marts, write_mart
 
 
 def build_all_marts(spark: SparkSession, obs: DataFrame, folder: str) -> dict[str, str]:
@@ -31,10 +25,15 @@ def build_all_marts(spark: SparkSession, obs: DataFrame, folder: str) -> dict[st
     return paths
 
 
+def replace_all_marts(spark: SparkSession, obs: DataFrame, folder: str) -> dict[str, str]:
+    """Build all three marts and make them the current ones of a marts folder; returns their paths."""
+    return replace_marts(spark, {name: build(obs) for name, build in mart_ops.MARTS.items()}, folder)
+
+
 def _mart_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'marts')}/{name}"
-    obs = tables.observations(spark, data_dir)
-    return build_mart(spark, obs, name, path).orderBy("entity", "fecha")
+    folder = kept_dir(spark, "marts", data_dir)
+    replace_marts(spark, {name: mart_ops.MARTS[name](tables.observations(spark, data_dir))}, folder)
+    return current_mart(spark, folder, name).orderBy("entity", "fecha")
 
 
 def fx_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +52,9 @@ def private_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all three marts anew; returns one row per mart with
-    its path, row count and number of entities, read from the written tables."""
-    folder = new_run_dir(spark, "marts")
-    paths = build_all_marts(spark, tables.observations(spark, data_dir), folder)
+    """Replace all three marts; returns one row per mart with its path, row
+    count, number of entities and date range, read from the written tables."""
+    paths = replace_all_marts(spark, tables.observations(spark, data_dir), kept_dir(spark, "marts", data_dir))
     summaries = [
         read_mart(spark, path, name).agg(
             F.count(F.lit(1)).alias("rows"),

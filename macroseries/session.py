@@ -8,6 +8,7 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -70,6 +71,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/macroseries/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder below the shared folder that ``job`` keeps for ``data_dir`` from run to run."""
+    return f"{shared_dir(spark)}/macroseries/{job}/kept-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system that
     Spark itself reads the path with."""

@@ -6,10 +6,19 @@ load overwrites only the buckets of entities the load touched (dynamic
 partition overwrite), so the refresh rewrites a bounded share of the table
 and leaves the rest in place. Within each file rows are sorted by entity and
 date, which keeps Parquet row-group statistics selective for both.
+
+A marts folder keeps the marts at one place from refresh to refresh. Each
+refresh writes complete new builds beside the old ones and then adds them to the
+folder's log, which makes them the current ones: readers get either the old or
+the new marts, never a mix, and a refresh that fails changes nothing for them.
+Old builds are not removed, as running jobs may still read them.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +27,8 @@ from macroseries.operators.marts import MARTS
 from macroseries.schemas import OBSERVATIONS
 
 BUCKET_COLUMN = "entity_bucket"
+BUILD_COLUMN = "build"
+BUILD_LOG = "mart string, build string"
 DEFAULT_BUCKETS = 16
 
 
@@ -55,3 +66,23 @@ def read_mart(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a mart table back with its declared schema, without the bucket."""
     schema = mart_schema(spark, name).add(BUCKET_COLUMN, T.IntegerType())
     return spark.read.schema(schema).parquet(path).drop(BUCKET_COLUMN)
+
+
+def replace_marts(spark: SparkSession, marts: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Make ``marts``, by name, the current ones of a marts folder; returns the paths of the new builds."""
+    build = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    paths = {name: f"{folder}/{name}/{BUILD_COLUMN}={build}" for name in marts}
+    for name, df in marts.items():
+        write_mart(df, paths[name])
+    log = spark.createDataFrame([(name, build) for name in marts], BUILD_LOG)
+    log.coalesce(1).write.mode("append").parquet(f"{folder}/builds")  # one file: all marts change together
+    return paths
+
+
+def current_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The mart that the last refresh of a marts folder left."""
+    builds = spark.read.schema(BUILD_LOG).parquet(f"{folder}/builds").where(F.col("mart") == name)
+    build = builds.agg(F.max(BUILD_COLUMN)).first()[0]
+    if build is None:
+        raise ValueError(f"{folder} holds no {name}")
+    return read_mart(spark, f"{folder}/{name}/{BUILD_COLUMN}={build}", name)
