@@ -14,8 +14,8 @@ folder of its own; responses landed earlier are never replaced.
 
 The number of fetch partitions bounds how many requests run at once against
 the API. The transport is any picklable callable
-``(request: dict, attempt: int) -> (status, body)``; ``HttpTransport`` uses the
-standard library with TLS verification on.
+``(request: dict, attempt: int) -> (status, body)``, or None when no response
+will come; ``HttpTransport`` uses the standard library with TLS verification on.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def fetch_responses(requests: DataFrame, request_columns, landing_schema, transp
     """One row per HTTP response to each request, retries included.
 
     A request is retried, within its task, until a status-200 usable body
-    arrives or ``max_attempts`` responses have landed. After an answer that
+    arrives, ``max_attempts`` responses have landed or the transport gives none. After an answer that
     says the server is busy or out of order, the retry waits ``retry_wait``
     seconds, and twice as long each further time.
     """
@@ -116,7 +116,10 @@ def fetch_responses(requests: DataFrame, request_columns, landing_schema, transp
             landed = []
             for request in pdf.to_dict("records"):
                 for attempt in range(max_attempts):
-                    status, body = transport(request, attempt)
+                    response = transport(request, attempt)
+                    if response is None:
+                        break
+                    status, body = response
                     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
                     landed.append({**{c: request[c] for c in request_columns},
                                    "fetched_at": stamp, "http_status": int(status), "body": body,
@@ -174,10 +177,10 @@ class UnansweredRequests(RuntimeError):
     """Requests without a usable response; what arrived has been landed."""
 
 
-def require_answers(landed: DataFrame, usable: DataFrame, key) -> None:
-    """Raise ``UnansweredRequests`` if a landed request has no ``usable`` response."""
+def require_answers(requests: DataFrame, usable: DataFrame, key) -> None:
+    """Raise ``UnansweredRequests`` if one of ``requests`` has no ``usable`` response."""
     key = list(key)
-    missing = landed.select(key).distinct().join(usable.select(key), key, "left_anti").count()
+    missing = requests.select(key).distinct().join(usable.select(key), key, "left_anti").count()
     if missing:
         raise UnansweredRequests(f"{missing} requests have no usable response")
 
@@ -206,7 +209,8 @@ def fetch_paged_series(spark: SparkSession, first_requests: DataFrame, transport
     landed = spark.read.schema(PAGE_BODIES).parquet(f"{landing}/pass=0", f"{landing}/pass=1")
     if not allow_unanswered:
         counted = paged.usable_bodies(landed).where(reported_count(F.col("parsed")).isNotNull())
-        require_answers(landed, counted, PAGE_REQUEST_KEY)
+        asked = first_requests.select(*PAGE_REQUEST_KEY).unionByName(further.select(*PAGE_REQUEST_KEY))
+        require_answers(asked, counted, PAGE_REQUEST_KEY)
     return landed
 
 
@@ -229,5 +233,5 @@ def fetch_quote_feed(spark: SparkSession, requests: DataFrame, transport: Callab
                                 quote_text_usable, max_attempts, partitions, retry_wait)
     landed = _land(_with_body_ids(responses, QUOTE_REQUEST_COLUMNS, "quote"), landing, QUOTE_BODIES)
     if not allow_unanswered:
-        require_answers(landed, quotes.usable_bodies(landed), QUOTE_REQUEST_KEY)
+        require_answers(requests, quotes.usable_bodies(landed), QUOTE_REQUEST_KEY)
     return landed

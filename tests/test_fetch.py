@@ -12,7 +12,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from macroseries.operators.store import ObservationStore, init_observation_table
+from macroseries.plans import fetching
 from macroseries.sources import fetch
+from tests.builders import catalog, observations
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -84,3 +87,35 @@ def test_usability_checks():
     assert not fetch.paged_text_usable('{"metadata": {}}')
     assert not fetch.paged_text_usable(None)
     assert fetch.quote_text_usable("[]") and not fetch.quote_text_usable('{"a": 1}')
+
+
+def test_a_request_without_any_response_stops_the_fetch_and_lands_nothing_for_it(spark, tmp_path):
+    silent = lambda request, attempt: None if request["entity"] == "E2" else fake_api(request, attempt)
+    entities = spark.createDataFrame([("E1",), ("E2",)], "entity string")
+    with pytest.raises(fetch.UnansweredRequests, match="^1 requests"):
+        fetch.fetch_quote_feed(spark, fetch.quote_requests(entities, RUN, f"{BASE}/quotes"), silent, str(tmp_path / "quotes"))
+    assert [r.entity for r in spark.read.parquet(str(tmp_path / "quotes")).collect()] == ["E1"]
+
+
+def _loader(spark, tmp_path, transport):
+    table = ObservationStore(str(tmp_path / "observations"))
+    init_observation_table(spark, table)
+    table.write_segment(observations(spark, [("dolar_blue", "2024-02-01", 5.0), ("dolar_blue", "2024-01-31", 5.0)]), "seed")
+    entities = spark.createDataFrame([("E1",), ("E2",)], "entity string")
+    services = fetching.Services(BASE, f"{BASE}/quotes", transport, retry_wait=0)
+    return table, lambda: fetching.fetch_and_load(spark, table, catalog(spark), entities, RUN, services, str(tmp_path / "landed"))
+
+
+def test_the_whole_run_stores_what_is_new_and_reports_each_series(spark, tmp_path):
+    table, load = _loader(spark, tmp_path, fake_api)
+    # Three pages a series and entity, all with one row of the same date; one stored quote is fetched again.
+    assert {tuple(r) for r in load().collect()} == {("tipo_cambio_minorista", 6, 6, 6), ("m2", 6, 6, 6), ("dolar_blue", 2, 1, 3)}
+    assert table.read(spark).count() == 15
+
+
+def test_one_unanswered_request_leaves_the_table_unchanged(spark, tmp_path):
+    table, load = _loader(spark, tmp_path, lambda request, attempt: (503, None) if request["url"].endswith("/quotes") and request["entity"] == "E2" else fake_api(request, attempt))
+    with pytest.raises(fetch.UnansweredRequests, match="^1 requests"):
+        load()
+    assert table.read(spark).count() == 2
+    assert spark.read.parquet(str(tmp_path / "landed/quote_bodies")).count() == 4
