@@ -9,8 +9,8 @@ rows. The table supports one writer at a time.
 
 Each append writes one segment: a partition folder ``load_segment=<id>``
 below the table folder. A batch load names its segment uniquely, so every
-load adds rows; a stream names it after the micro-batch, so a replayed
-micro-batch overwrites its own earlier attempt instead of adding to it.
+load adds rows; a stream names it after its last micro-batch, so an append that
+is repeated after a failure replaces its own earlier attempt.
 
 A table may also name read-only seed tables: Parquet datasets whose rows
 belong to it but live elsewhere, for instance a snapshot taken before the
@@ -53,17 +53,9 @@ class ObservationStore:
     def paths(self) -> tuple[str, ...]:
         return (*self.seeds, self.path)
 
-    def read(self, spark: SparkSession, without_segment: str | None = None) -> DataFrame:
-        """The whole table with its declared schema, as stored now.
-
-        ``without_segment`` leaves one segment out; the filter on the
-        partition column prunes its folder from the scan.
-        """
-        own = spark.read.schema(SEGMENTED).parquet(self.path)
-        if without_segment is not None:
-            own = own.where(F.col(SEGMENT_COLUMN).isNull()
-                            | (F.col(SEGMENT_COLUMN) != F.lit(without_segment)))
-        own = own.drop(SEGMENT_COLUMN)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table with its declared schema, as stored now."""
+        own = spark.read.schema(SEGMENTED).parquet(self.path).drop(SEGMENT_COLUMN)
         if not self.seeds:
             return own
         return spark.read.schema(OBSERVATIONS).parquet(*self.seeds).unionByName(own)

@@ -14,7 +14,7 @@ WITH usable AS (
            d.fetched_at, d.body_id
     FROM detail d JOIN series_catalog c ON c.series_id = d.series_id
     JOIN load_runs r ON r.run_id = d.run_id
-    WHERE CAST(d.fecha AS DATE) BETWEEN CAST(d.desde AS DATE) AND CAST(d.hasta AS DATE)
+    WHERE d.fecha IS NULL OR CAST(d.fecha AS DATE) BETWEEN CAST(d.desde AS DATE) AND CAST(d.hasta AS DATE)
 ), new AS (
     SELECT * FROM candidates b
     WHERE NOT EXISTS (SELECT 1 FROM observations o

@@ -75,11 +75,11 @@ def streaming_fx_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(gap.schema).parquet(f"{folder}/rows")
 
 
-def _ingest(spark: SparkSession, data_dir: str, job: str, name: str, schema, apply) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, job: str, name: str, schema, deliveries) -> DataFrame:
     folder = new_run_dir(spark, job)
     table = ObservationStore(f"{folder}/observations", (tables.table_path(data_dir, "observations"),))
     init_observation_table(spark, table)
-    ingest.run_ingest(_stream(spark, data_dir, name, schema), apply(table), f"{folder}/checkpoint")
+    ingest.run_ingest(_stream(spark, data_dir, name, schema), deliveries, table, folder)
     return table.read_segments(spark, ingest.SEGMENT_PREFIX)
 
 
@@ -89,7 +89,7 @@ def streaming_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.load_runs(spark, data_dir)
     ids = paged_series_ids(tables.series_catalog(spark, data_dir))
     return _ingest(spark, data_dir, "streaming_page_ingest", "page_bodies", PAGE_BODIES,
-                   lambda table: ingest.page_ingest_batch(table, runs, ids))
+                   lambda bodies: ingest.page_deliveries(bodies, runs, ids))
 
 
 def streaming_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,4 @@ def streaming_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     it; returns the appended rows."""
     runs = tables.load_runs(spark, data_dir)
     return _ingest(spark, data_dir, "streaming_quote_ingest", "quote_bodies", QUOTE_BODIES,
-                   lambda table: ingest.quote_ingest_batch(table, runs))
+                   lambda bodies: ingest.quote_deliveries(bodies, runs))

@@ -67,9 +67,10 @@ def detail_rows(bodies: DataFrame) -> DataFrame:
                     .withColumn("fecha", iso_date(F.col("fecha"))))
 
 
-def within_request_dates(rows: DataFrame) -> DataFrame:
-    """Rows dated inside the request's bounds, both ends inclusive."""
-    return rows.where(F.col("fecha").between(iso_date(F.col("desde")), iso_date(F.col("hasta"))))
+def within_request_dates(rows: DataFrame, keep_undated: bool = False) -> DataFrame:
+    """Rows dated inside the request's bounds, both ends inclusive, and on request those without a date."""
+    inside = F.col("fecha").between(iso_date(F.col("desde")), iso_date(F.col("hasta")))
+    return rows.where(inside | F.col("fecha").isNull() if keep_undated else inside)
 
 
 def with_series_names(rows: DataFrame, series_ids: DataFrame) -> DataFrame:

@@ -1,96 +1,81 @@
 """Streaming ingestion of landed responses into the observation table.
 
-Landed response files are read as a stream, one file per micro-batch, in
-arrival order. Each micro-batch decodes its usable responses and appends, for
-every (series, entity, date) the table does not hold yet, all rows of that
-key from the earliest-fetched response that carries it; rows with a NULL date
-are appended from every response. The table itself is the state: keys
-appended by earlier micro-batches are already stored, so retries and later
-runs add nothing for them.
-
-Each micro-batch writes its own segment of the table, named after the
-micro-batch, and compares against the table without that segment. A
-micro-batch replayed after a failure therefore recomputes the same rows and
-replaces its earlier attempt; with the stream checkpoint, a restart neither
-loses nor repeats rows.
+Landed response files are read as a stream. Files may come in any order, so a
+micro-batch cannot tell which response of an observation was fetched first: it
+only logs what its responses deliver. Once the input is consumed, the earliest
+response of each (series, entity, date) is chosen from the whole log, and its rows
+are appended to the table if the table does not hold that key yet. Rows without a
+date equal no stored one and are all appended, once. As in every load, rows that
+an earlier run has appended never change.
+
+Each micro-batch logs to a folder named after it, which a replay writes again, and
+the table segment a run appends is named after its last micro-batch. With the
+stream checkpoint, a restart at any point neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from macroseries.operators import store
-from macroseries.operators.store import ObservationStore
-from macroseries.schemas import OBSERVATION_KEY
+from macroseries.operators.store import SEGMENT_COLUMN, SEGMENTED, ObservationStore
+from macroseries.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from macroseries.session import path_exists
 from macroseries.sources import paged, quotes
-from macroseries.streaming.common import run_to_end
+from macroseries.streaming.common import BATCH_COLUMN, changelog_writer, run_to_end
 
 SEGMENT_PREFIX = "stream-"
+SOURCE_COLUMNS = ("fetched_at", "body_id")
+DELIVERIES = T.StructType(OBSERVATIONS.fields + [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("body_id", T.LongType()),
+                                                 T.StructField(BATCH_COLUMN, T.LongType())])
 
 
-def first_delivery(rows: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """All rows of each key from the earliest-fetched response carrying it
-    (ties by response id); rows with a NULL date are all kept.
+def page_deliveries(bodies: DataFrame, load_runs: DataFrame, series_ids: DataFrame) -> DataFrame:
+    """Rows of every usable paged response, stamped with its run's clock; those without a date stay."""
+    rows = paged.within_request_dates(paged.detail_rows(paged.usable_bodies(bodies)), keep_undated=True)
+    stamped = paged.with_series_names(rows, series_ids).join(load_runs.select("run_id", F.col("as_of").alias("ingested_at")), "run_id")
+    return stamped.select(*OBSERVATION_COLUMNS, *SOURCE_COLUMNS)
 
-    The winning response of each key is a grouped ``min_by``, which Spark
-    combines map-side, and the rows are kept with a semi-join on key and
-    response, so many copies of one key never have to meet in one task.
-    """
-    dated = rows.where(F.col("fecha").isNotNull())
-    winners = dated.groupBy(*key).agg(
-        F.min_by("body_id", F.struct("fetched_at", "body_id")).alias("body_id"))
-    kept = dated.join(winners, [*key, "body_id"], "left_semi")
-    return kept.unionByName(rows.where(F.col("fecha").isNull()))
-
-
-def stamped_page_rows(bodies: DataFrame, load_runs: DataFrame, series_ids: DataFrame) -> DataFrame:
-    """Rows of every usable paged response, stamped with its run's clock."""
-    rows = paged.within_request_dates(paged.detail_rows(paged.usable_bodies(bodies)))
-    named = paged.with_series_names(rows, series_ids)
-    return named.join(load_runs.select("run_id", F.col("as_of").alias("ingested_at")), "run_id")
-
-
-def append_first_deliveries(table: ObservationStore, rows: DataFrame, batch_id: int) -> None:
-    """Append one micro-batch's first deliveries as its own table segment."""
-    spark = rows.sparkSession
-    segment = f"{SEGMENT_PREFIX}{batch_id:012d}"
-    candidates = store.checkpointed(rows)
-    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.min("fecha").alias("lo"),
-                           F.max("fecha").alias("hi")).first()
-    if not stats["n"]:
+
+def quote_deliveries(bodies: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Parallel-market rows of every usable quote feed, stamped with its run's clock."""
+    kept = quotes.parallel_records(quotes.records(quotes.usable_bodies(bodies)), load_runs)
+    return kept.withColumn("ingested_at", F.col("as_of")).select(*OBSERVATION_COLUMNS, *SOURCE_COLUMNS)
+
+
+def append_first_deliveries(table: ObservationStore, log: DataFrame) -> None:
+    """Append each key's rows from its earliest-fetched response, where the table holds none, as one segment."""
+    segment = lambda batch: f"{SEGMENT_PREFIX}{batch:012d}"
+    size, low, high, newest = log.agg(F.count(F.lit(1)), F.min("fecha"), F.max("fecha"), F.max(BATCH_COLUMN)).first()
+    if not size:
+        return
+    segments = log.sparkSession.read.schema(SEGMENTED).parquet(table.path).where(F.col(SEGMENT_COLUMN).startswith(SEGMENT_PREFIX))
+    last = segments.agg(F.max(SEGMENT_COLUMN)).first()[0]
+    if last == segment(newest):
         return
-    stored = table.read(spark, without_segment=segment)
-    new = store.unseen_rows(candidates, stored, stats["n"], (stats["lo"], stats["hi"]))
-    table.write_segment(first_delivery(new), segment)
-
-
-def page_ingest_batch(table: ObservationStore, load_runs: DataFrame, series_ids: DataFrame):
-    """The ``foreachBatch`` function of the paged-response stream."""
-    def apply(bodies: DataFrame, batch_id: int) -> None:
-        rows = stamped_page_rows(bodies, load_runs, series_ids).select(
-            "variable", "entity", "fecha", "valor", "ingested_at", "fetched_at", "body_id")
-        append_first_deliveries(table, rows, batch_id)
-    return apply
-
-
-def quote_ingest_batch(table: ObservationStore, load_runs: DataFrame):
-    """The ``foreachBatch`` function of the quote-feed stream."""
-    def apply(bodies: DataFrame, batch_id: int) -> None:
-        records = quotes.records(quotes.usable_bodies(bodies))
-        kept = quotes.parallel_records(records, load_runs)
-        rows = kept.select("variable", "entity", "fecha", "valor",
-                           F.col("as_of").alias("ingested_at"), "fetched_at", "body_id")
-        append_first_deliveries(table, rows, batch_id)
-    return apply
-
-
-def run_ingest(stream: DataFrame, apply, checkpoint: str) -> None:
-    """Run an ingestion stream until its input is consumed. ``apply`` is the
-    micro-batch function; ``checkpoint`` records the files already applied,
-    so a later run over the same folder applies only new files."""
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    appended_before = -1 if last is None else int(last.removeprefix(SEGMENT_PREFIX))
+    waiting = log.where(F.col("fecha").isNotNull() | (F.col(BATCH_COLUMN) > appended_before))
+    unseen = store.unseen_rows(waiting, table.read(log.sparkSession), size, (low, high))
+    new = store.checkpointed(store.first_reports(unseen, "body_id", "fetched_at").select(*OBSERVATION_COLUMNS))
+    if not new.isEmpty():
+        table.write_segment(new, segment(newest))
+
+
+def run_ingest(stream: DataFrame, deliveries: Callable[[DataFrame], DataFrame], table: ObservationStore, folder: str) -> None:
+    """Run an ingestion stream until its input is consumed, then append what is new to ``table``.
+
+    ``deliveries`` decodes the responses of a micro-batch. ``folder`` holds the log
+    and the checkpoint, which records the files already read, so a later run over
+    the same input reads only new files.
+    """
+    log, write = f"{folder}/deliveries", changelog_writer(f"{folder}/deliveries")
+    query = (stream.writeStream.foreachBatch(lambda bodies, batch_id: write(deliveries(bodies), batch_id))
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     run_to_end(query)
+    spark = stream.sparkSession
+    if path_exists(spark, log):
+        append_first_deliveries(table, spark.read.schema(DELIVERIES).parquet(log))

@@ -102,7 +102,6 @@ def test_replayed_segment_replaces_its_earlier_attempt(spark, tmp_path):
     table.write_segment(rows, "stream-000000000001")
     table.write_segment(rows, "stream-000000000001")
     assert table.read(spark).count() == 1
-    assert table.read(spark, without_segment="stream-000000000001").count() == 0
 
 
 def test_segments_must_not_overlap_a_table_read(spark, tmp_path):

@@ -9,6 +9,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from macroseries.operators import store
 from macroseries.operators.store import ObservationStore, init_observation_table
 from macroseries.schemas import OBSERVATIONS, PAGE_BODIES
 from macroseries.sources import tables
@@ -71,13 +72,12 @@ def test_page_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
     table = ObservationStore(str(tmp_path / "observations"),
                              (tables.table_path(base, "observations"),))
     init_observation_table(spark, table)
-    checkpoint = str(tmp_path / "checkpoint")
     for group in (files[:2], files[2:]):
         for path in group:
             target = os.path.join(landing, os.path.basename(path))
             os.link(path, target)
         stream = file_stream(spark, landing, PAGE_BODIES)
-        ingest.run_ingest(stream, ingest.page_ingest_batch(table, runs, ids), checkpoint)
+        ingest.run_ingest(stream, lambda bodies: ingest.page_deliveries(bodies, runs, ids), table, str(tmp_path))
     got = table.read_segments(spark, ingest.SEGMENT_PREFIX)
     _, expected = duckdb_rows(reference_sql("streaming_page_ingest"), base)
     assert normalise(got.collect()) == normalise(expected)
@@ -100,10 +100,35 @@ def test_late_rows_batch_matches_statement_on_odd_rows(spark):
     assert normalise(batch.collect()) == normalise(expected)
 
 
-def test_first_delivery_groups_instead_of_sorting_copies(spark):
+def test_ingest_does_not_depend_on_the_order_of_files_and_keeps_undated_rows(spark, tmp_path):
+    base, columns = data_dir("sf0.01"), ", ".join(PAGE_BODIES.fieldNames())
+    body = '{"metadata": {"resultset": {"count": 1}}, "results": [{"detalle": [{"fecha": null, "valor": 5.5}]}]}'  # made up
+    landed = tables.page_bodies(spark, base)
+    undated = landed.where("http_status = 200").limit(1).selectExpr(*(f"'{body}' AS body" if c == "body" else "-1L AS body_id" if c == "body_id" else c for c in columns.split(", ")))
+    os.makedirs(tmp_path / "in")
+    pq.write_table(landed.unionByName(undated).toArrow(), tmp_path / "in/page_bodies.parquet")
+    for name in ("observations", "series_catalog", "load_runs", "quote_bodies"):
+        os.symlink(tables.table_path(base, name), tmp_path / f"in/{name}.parquet")
+    runs, ids = tables.load_runs(spark, base), paged_series_ids(tables.series_catalog(spark, base))
+    found = []
+    for turn, order in enumerate((1, -1)):
+        folder = tmp_path / str(turn)
+        os.makedirs(folder)
+        for i, path in enumerate(_slices(str(tmp_path / "in/page_bodies.parquet"), str(folder / "landing"), "fetched_at", 6)[::order]):
+            os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+        table = ObservationStore(str(folder / "observations"), (tables.table_path(base, "observations"),))
+        init_observation_table(spark, table)
+        for _ in range(2):  # the second run finds nothing new
+            ingest.run_ingest(file_stream(spark, str(folder / "landing"), PAGE_BODIES), lambda bodies: ingest.page_deliveries(bodies, runs, ids), table, str(folder))
+        found.append(normalise(table.read_segments(spark, ingest.SEGMENT_PREFIX).collect()))
+    assert found[0] == found[1] == normalise(duckdb_rows(reference_sql("streaming_page_ingest"), str(tmp_path / "in"))[1])
+    assert sum(row[2] is None and row[3] == 5.5 for row in found[0]) == 1
+
+
+def test_first_reports_are_grouped_instead_of_sorted(spark):
     rows = spark.createDataFrame(
         [("m2", "E1", None, 1.0, None, None, 1)],
         "variable string, entity string, fecha date, valor double, ingested_at timestamp_ntz, "
         "fetched_at timestamp_ntz, body_id bigint")
-    plan = ingest.first_delivery(rows)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan and "partial_min_by" in plan
+    plan = store.first_reports(rows, "body_id", "fetched_at")._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "partial_min" in plan
