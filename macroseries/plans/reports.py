@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries import catalog
-from macroseries.operators import analytics, checks, profiles
+from macroseries.operators import analytics, checks, monthly, profiles
 from macroseries.operators import marts as mart_ops
 from macroseries.sources import tables
 from macroseries.sources.catalog_table import catalog_series, paged_series_ids
@@ -214,3 +214,21 @@ def series_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table as it stood at the start of 2023."""
     return profiles.as_of_snapshot(_obs(spark, data_dir), SNAPSHOT_INSTANT)
+
+
+# Monthly figures --------------------------------------------------------------
+
+def monthly_indicator_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing exchange-rate gap, money multiplier and foreign-currency credit
+    share of each month, with the change on the month before."""
+    return monthly.monthly_indicator_bulletin(_obs(spark, data_dir))
+
+
+def real_m2_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """M2 growth at each month's end against the inflation expected for it."""
+    return monthly.real_m2_growth(_obs(spark, data_dir))
+
+
+def fx_gap_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the exchange-rate gap varied within each month."""
+    return monthly.fx_gap_volatility(_obs(spark, data_dir))
