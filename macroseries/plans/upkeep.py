@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.operators import repair, store
+from macroseries.operators.series_store import SeriesStore
 from macroseries.operators.store import ObservationStore
 from macroseries.plans.loads import Landed, seeded_store
 from macroseries.plans.marts import replace_all_marts
@@ -31,6 +32,13 @@ def repair_stored_table(spark: SparkSession, data_dir: str, path: str | None = N
     return spark.read.schema(OBSERVATIONS).parquet(f"{path}/observations")
 
 
+def observation_store_by_series(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rewrite the stored table to the new folder ``path`` so that each series lies apart; returns it as read back."""
+    table = SeriesStore(path or new_run_dir(spark, "observation_store_by_series"))
+    table.write_segment(tables.observations(spark, data_dir), "rewrite")
+    return table.read(spark)
+
+
 def load_runs_at_once(spark: SparkSession, table: ObservationStore, landed: Landed, runs: DataFrame) -> DataFrame:
     """Apply ``runs``, in order of as_of and run_id, with one scan of the stored table.
 
