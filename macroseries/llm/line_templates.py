@@ -10,12 +10,13 @@ hashes of the rest of its document, of which copies share more than half.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ PLACES, AGREEING = 16, 0.8
 FIXED_WORDS, FIXED_SHARE = 3, 0.5
 #: What stands for a number among the places.
 NUMBER = 1
+#: Most recurring lines, of 8 bytes each, that are sent to every task.
+SENT_LINES = 4_000_000
 #: Minimum hashes of the rest of the document, of 16 bits each, four to a column.
 ANCHORS = 32
 
@@ -41,8 +44,11 @@ ANCHOR_COLUMNS = [f"anchor_{i}" for i in range(ANCHORS // 4)]
 LINES = "document long, number int, leaf long, line long, places binary, " + ", ".join(f"{c} long" for c in ANCHOR_COLUMNS)
 
 
-def parse_lines(part: Slice) -> dict[str, np.ndarray]:
-    """The lines of a slice with at least MIN_WORDS words, as columns; words with a digit are variable if enough others stay."""
+def parse_lines(part: Slice, anchors: bool = True) -> dict[str, np.ndarray]:
+    """The lines of a slice with at least MIN_WORDS words, as columns; words with a digit are variable if enough others stay.
+
+    Without ``anchors``, only row, number and line.
+    """
     feeds = np.flatnonzero(part.data == 10) + 1
     starts = np.sort(np.concatenate([part.offsets[:-1], feeds]))
     row = np.repeat(np.arange(len(part)), 1 + np.diff(np.searchsorted(feeds, part.offsets, "right")))
@@ -70,12 +76,15 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
     position = np.arange(len(line)) - first[line]
     placed = mix(hashes + position.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
+    lines = mix(np.add.reduceat(placed, first))
+    if not anchors:
+        return {"row": row, "number": number, "line": lines.view(np.int64)}
+
     place = np.where(counts[line] <= PLACES, position, position * PLACES // counts[line])
     begins = np.flatnonzero(np.diff(line * PLACES + place, prepend=-1))
     places = np.zeros((len(counts), PLACES), np.uint16)
     numbers = np.logical_and.reduceat(hashes == NUMBER, begins)
     places[line[begins], place[begins]] = np.where(numbers, NUMBER, np.maximum(mix(np.add.reduceat(placed, begins)) >> np.uint64(48), NUMBER + 1))
-    lines = mix(np.add.reduceat(placed, first))
     leaf = mix(counts.astype(np.uint64))
     for i in range(LEADING_WORDS):
         leaf = mix(leaf + hashes[first + i])
@@ -84,14 +93,14 @@ def parse_lines(part: Slice) -> dict[str, np.ndarray]:
     pairs = mix(exact + np.roll(exact, -1) * np.uint64(3))
     opening = np.flatnonzero(np.diff(row, prepend=-1))
     document = np.cumsum(np.diff(row, prepend=-1) > 0) - 1
-    anchors = {name: np.zeros(len(counts), np.uint64) for name in ANCHOR_COLUMNS}
+    columns = {name: np.zeros(len(counts), np.uint64) for name in ANCHOR_COLUMNS}
     for i in range(ANCHORS):
         least = np.minimum.reduceat(pairs * np.uint64((2 * i * 0x9E3779B97F4A7C1 + 1) % 2 ** 64), first)
         lowest = np.minimum.reduceat(least, opening)[document]
         others = np.minimum.reduceat(np.where(least == lowest, np.uint64(2 ** 64 - 1), least), opening)[document]
-        anchors[ANCHOR_COLUMNS[i // 4]] |= (mix(np.where(least == lowest, others, lowest)) & np.uint64(0xFFFF)) << np.uint64(16 * (i % 4))
+        columns[ANCHOR_COLUMNS[i // 4]] |= (mix(np.where(least == lowest, others, lowest)) & np.uint64(0xFFFF)) << np.uint64(16 * (i % 4))
     return {"row": row, "number": number.astype(np.int32), "leaf": leaf.view(np.int64),
-            "line": lines.view(np.int64), "places": places} | {name: values.view(np.int64) for name, values in anchors.items()}
+            "line": lines.view(np.int64), "places": places} | {name: values.view(np.int64) for name, values in columns.items()}
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,25 +171,59 @@ def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     return names.join(often, "template", "left_semi").select("line")
 
 
+def _cut_by_hash(recurring: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """A function that removes lines whose hash is in ``recurring`` (sorted) from a column of texts."""
+    def cut(texts: pa.Array) -> pa.Array:
+        changed, counts = {}, np.zeros(len(texts), np.int32)
+        for part in slices(texts):
+            found = parse_lines(part, anchors=False)
+            if not found:
+                continue
+            places = np.minimum(np.searchsorted(recurring, found["line"]), len(recurring) - 1)
+            gone = recurring[places] == found["line"]
+            rows, numbers = found["row"][gone] + part.first, found["number"][gone]
+            for row, own in zip(np.unique(rows), np.split(numbers, np.flatnonzero(np.diff(rows)) + 1)):
+                own = set(own.tolist())
+                changed[int(row)] = "\n".join(line for i, line in enumerate(texts[int(row)].as_py().split("\n")) if i not in own)
+                counts[row] = len(own)
+        kept = pc.replace_with_mask(texts, pa.array(counts > 0), pa.array([changed[row] for row in sorted(changed)], texts.type))
+        return pa.StructArray.from_arrays([kept, pa.array(counts)], ["text", "dropped"])
+    return cut
+
+
+def _cut_by_join(documents: DataFrame, lines: DataFrame, recurring: DataFrame) -> DataFrame:
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("document"))
+    dropped = (lines.select("document", "number", "line").join(recurring, "line", "left_semi")
+               .groupBy("document").agg(F.map_from_entries(F.collect_set(F.struct("number", F.lit(True)))).alias("numbers")))
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: F.col("numbers")[i].isNull()), "\n")
+    changed = F.struct(F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(kept).alias("text"),
+                       F.coalesce(F.size("numbers"), F.lit(0)).alias("dropped"))
+    return rows.join(dropped, "document", "left").select("row", changed.alias("cut"))
+
+
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``documents`` with boilerplate lines removed from ``text``, and their number in ``dropped_lines``.
 
     Every row stays, with all its columns; ``n_chars``, if there is one, is updated.
     A null text stays null, and a text may become empty. Repeated rows are
     treated alike. Needs doc_id and text; a column named dropped_lines is replaced.
+
+    Up to SENT_LINES recurring lines are sent to the tasks as hashes, so that no text
+    is shuffled. More of them are joined to the documents they stand in.
     """
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("document"))
     texts = documents.select(F.xxhash64("doc_id", "text").alias("document"), "text")
     lines = stored(map_batches(texts, _lines, LINES), "lines")
-    dropped = (lines.select("document", "number", "line").join(stored(recurring_lines(lines, min_documents), "recurring-lines"), "line", "left_semi")
-               .groupBy("document").agg(F.collect_set("number").alias("numbers")))
-    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("numbers", i)), "\n")
-    text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(kept)
-    changed = rows.join(dropped, "document", "left").withColumn("new_text", text)
-    columns = {"text": F.col("new_text"), "n_chars": F.when(F.col("numbers").isNull(), F.col("row.n_chars")).otherwise(F.char_length("new_text"))
-               if "n_chars" in documents.columns else None}
-    return changed.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in documents.columns if c != "dropped_lines"),
-                          F.coalesce(F.size("numbers"), F.lit(0)).alias("dropped_lines"))
+    recurring = stored(recurring_lines(lines, min_documents), "recurring-lines")
+    if 0 < recurring.count() <= SENT_LINES:
+        cut = F.arrow_udf(_cut_by_hash(np.unique(recurring.toArrow()["line"].to_numpy())), "text string, dropped int")
+        result = documents.select(F.struct("*").alias("row"), cut("text").alias("cut"))
+    else:
+        result = _cut_by_join(documents, lines, recurring)
+    columns = {"text": F.col("cut.text")}
+    if "n_chars" in documents.columns:
+        columns["n_chars"] = F.when(F.col("cut.dropped") == 0, F.col("row.n_chars")).otherwise(F.char_length("cut.text"))
+    return result.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in documents.columns if c != "dropped_lines"),
+                         F.col("cut.dropped").alias("dropped_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
