@@ -35,8 +35,8 @@ PLACES, AGREEING = 16, 0.8
 FIXED_WORDS, FIXED_SHARE = 3, 0.5
 #: What stands for a number among the places.
 NUMBER = 1
-#: Most recurring lines, of 8 bytes each, that are sent to every task.
-SENT_LINES = 4_000_000
+#: Most distinct lines of frequent templates that are sent to every task; their templates take up to 150 bytes each.
+SENT_LINES = 500_000
 #: Minimum hashes of the rest of the document, of 16 bits each, four to a column.
 ANCHORS = 32
 
@@ -152,7 +152,11 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The hashes of lines whose templates recur in documents that are not copies of each other."""
+    """The hashes of lines whose templates recur in documents that are not copies of each other.
+
+    Up to SENT_LINES lines of frequent templates are sent to the tasks, so that neither
+    all lines nor all documents of one template are shuffled to find the copies.
+    """
     distinct = lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.any_value("places").alias("places"))
     crowded = distinct.groupBy("leaf").agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
     ordered = (distinct.join(crowded, "leaf", "left_semi").repartition("leaf")
@@ -160,13 +164,14 @@ def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     every = stored(map_batches(ordered, _templates, "line long, template long, n long"), "line-templates")
     frequent = every.groupBy("template").agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
     names = stored(every.select("line", "template").join(frequent, "template", "left_semi"), "frequent-templates")
-    found = lines.select("document", "line", *ANCHOR_COLUMNS).join(names, "line")
+    sent = F.broadcast if names.count() <= SENT_LINES else lambda df: df
+    found = lines.select("document", "line", *ANCHOR_COLUMNS).join(sent(names), "line")
     one = F.struct("document", *ANCHOR_COLUMNS)
     ends = found.groupBy("template").agg(F.min(one).alias("first"), F.max(one).alias("last"))
     equal = lambda end, c, bits: (F.shiftrightunsigned(F.col(c).bitwiseXOR(F.col(end)[c]), bits).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int")
     agreeing = lambda end: reduce(add, (equal(end, c, bits) for c in ANCHOR_COLUMNS for bits in (0, 16, 32, 48)))
     apart = lambda end: F.sum((agreeing(end) <= ANCHORS // 2).cast("int"))
-    often = (found.join(ends, "template").groupBy("template").agg(F.least(apart("first"), apart("last")).alias("others"))
+    often = (found.join(sent(ends), "template").groupBy("template").agg(F.least(apart("first"), apart("last")).alias("others"))
              .where(F.col("others") >= min_documents - 1))
     return names.join(often, "template", "left_semi").select("line")
 

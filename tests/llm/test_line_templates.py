@@ -7,7 +7,7 @@ from macroseries.llm import line_templates
 FOOTER = "all rights to this page number {} belong to its authors\nshort line"
 
 
-@pytest.mark.parametrize("sent", [0, 4_000_000])
+@pytest.mark.parametrize("sent", [0, 500_000])
 def test_lines_are_dropped_alike_whether_sent_or_joined(spark, monkeypatch, sent):
     monkeypatch.setattr(line_templates, "SENT_LINES", sent)
     own = [" ".join(f"w{i}x{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(60)) for i in range(12)]
