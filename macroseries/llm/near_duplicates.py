@@ -414,11 +414,16 @@ def _with_component_ids(sets: DataFrame, components: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group: the one with the smallest doc_id.
 
-    All its rows stay if it is repeated, and so do rows without a doc_id.
+    Of rows with the same doc_id and text, one stays. Rows without a doc_id all stay.
     """
-    groups = similar_documents(documents)
+    groups = stored(similar_documents(documents), "similar-documents")
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(documents.columns)
 
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

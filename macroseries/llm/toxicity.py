@@ -150,15 +150,27 @@ class ToxicityModel:
         return (self.trees.transform(rows).withColumn("toxicity_margin", vector_to_array("toxicity_raw")[1])
                 .drop("toxicity_features", "toxicity_raw", "toxicity_probability", "toxicity_prediction"))
 
+    def _scored(self, documents: DataFrame) -> DataFrame:
+        """Each row as one column ``row``, whatever its columns are called, beside its ``toxicity``."""
+        rows = documents.select(F.struct("*").alias("row"), "text")
+        if self.trees is None:
+            return rows.select("row", F.lit(0.0).alias("toxicity"))
+        scored = self.calibration.transform(self.margin(rows))
+        return scored.select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "toxicity")).alias("toxicity"))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``toxicity``, the probability of the label, to every row; null and empty texts have one too.
 
-        Without labelled documents of both kinds to learn from, it is 0.
+        Without labelled documents of both kinds to learn from, it is 0. A column
+        of that name is replaced; all others stay. Repeated rows are scored alike,
+        and an empty table gives an empty one.
         """
-        if self.trees is None:
-            return documents.withColumn("toxicity", F.lit(0.0))
-        scored = self.calibration.transform(self.margin(documents))
-        return scored.drop("toxicity_margin").withColumn("toxicity", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "toxicity")))
+        own = [F.col("row")[c].alias(c) for c in documents.columns if c != "toxicity"]
+        return self._scored(documents).select(*own, "toxicity")
+
+    def keep_below(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """The documents that score below ``threshold``, with all their columns and no other."""
+        return self._scored(documents).where(F.col("toxicity") < threshold).select("row.*")
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
