@@ -14,12 +14,12 @@ from macroseries.llm.mixing import mix_sources
 from macroseries.llm.near_duplicates import drop_near_duplicates
 from macroseries.llm.packing import pack_documents
 from macroseries.llm.tables import read_table, stored
-from macroseries.llm.toxicity import THRESHOLD, standard_model
+from macroseries.llm.toxicity import standard_model
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the stored labels, does not reject."""
-    return standard_model(spark, data_dir).score(docs).where(f"toxicity < {THRESHOLD}").select(docs.columns)
+    return standard_model(spark, data_dir).keep_below(docs)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
