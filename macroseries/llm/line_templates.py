@@ -16,7 +16,6 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,34 +175,31 @@ def recurring_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     return names.join(often, "template", "left_semi").select("line")
 
 
-def _cut_by_hash(recurring: np.ndarray) -> Callable[[pa.Array], pa.Array]:
-    """A function that removes lines whose hash is in ``recurring`` (sorted) from a column of texts."""
-    def cut(texts: pa.Array) -> pa.Array:
-        changed, counts = {}, np.zeros(len(texts), np.int32)
+def _flag_by_hash(recurring: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """A function that flags, for each text, its lines whose hash is in ``recurring`` (sorted), up to the last of them."""
+    def flag(texts: pa.Array) -> pa.Array:
+        flags, ends = [], np.zeros(len(texts), np.int32)
         for part in slices(texts):
-            found = parse_lines(part, anchors=False)
-            if not found:
-                continue
-            places = np.minimum(np.searchsorted(recurring, found["line"]), len(recurring) - 1)
-            gone = recurring[places] == found["line"]
-            rows, numbers = found["row"][gone] + part.first, found["number"][gone]
-            for row, own in zip(np.unique(rows), np.split(numbers, np.flatnonzero(np.diff(rows)) + 1)):
-                own = set(own.tolist())
-                changed[int(row)] = "\n".join(line for i, line in enumerate(texts[int(row)].as_py().split("\n")) if i not in own)
-                counts[row] = len(own)
-        kept = pc.replace_with_mask(texts, pa.array(counts > 0), pa.array([changed[row] for row in sorted(changed)], texts.type))
-        return pa.StructArray.from_arrays([kept, pa.array(counts)], ["text", "dropped"])
-    return cut
-
-
-def _cut_by_join(documents: DataFrame, lines: DataFrame, recurring: DataFrame) -> DataFrame:
+            if found := parse_lines(part, anchors=False):
+                places = np.minimum(np.searchsorted(recurring, found["line"]), len(recurring) - 1)
+                gone = recurring[places] == found["line"]
+                rows, numbers = found["row"][gone], found["number"][gone]
+                sizes = np.zeros(len(part), np.int64)
+                np.maximum.at(sizes, rows, numbers + 1)
+                own = np.zeros(int(sizes.sum()), bool)
+                own[(np.cumsum(sizes) - sizes)[rows] + numbers] = True
+                flags.append(own)
+                ends[part.first:part.first + len(part)] = sizes
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(ends)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, bool), *flags])))
+    return flag
+
+
+def _flag_by_join(documents: DataFrame, lines: DataFrame, recurring: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("document"))
     dropped = (lines.select("document", "number", "line").join(recurring, "line", "left_semi")
-               .groupBy("document").agg(F.map_from_entries(F.collect_set(F.struct("number", F.lit(True)))).alias("numbers")))
-    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: F.col("numbers")[i].isNull()), "\n")
-    changed = F.struct(F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(kept).alias("text"),
-                       F.coalesce(F.size("numbers"), F.lit(0)).alias("dropped"))
-    return rows.join(dropped, "document", "left").select("row", changed.alias("cut"))
+               .groupBy("document").agg(F.collect_set("number").alias("numbers")))
+    flags = F.transform(F.sequence(F.lit(0), F.array_max("numbers")), lambda i: F.array_contains("numbers", i))
+    return rows.join(dropped, "document", "left").select("row", F.coalesce(flags, F.array().cast("array<boolean>")).alias("gone"))
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -220,15 +216,17 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     lines = stored(map_batches(texts, _lines, LINES), "lines")
     recurring = stored(recurring_lines(lines, min_documents), "recurring-lines")
     if 0 < recurring.count() <= SENT_LINES:
-        cut = F.arrow_udf(_cut_by_hash(np.unique(recurring.toArrow()["line"].to_numpy())), "text string, dropped int")
-        result = documents.select(F.struct("*").alias("row"), cut("text").alias("cut"))
+        flag = F.arrow_udf(_flag_by_hash(np.unique(recurring.toArrow()["line"].to_numpy())), "array<boolean>")
+        rows = documents.select(F.struct("*").alias("row"), flag("text").alias("gone"))
     else:
-        result = _cut_by_join(documents, lines, recurring)
-    columns = {"text": F.col("cut.text")}
+        rows = _flag_by_join(documents, lines, recurring)
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.coalesce(F.get("gone", i), F.lit(False))), "\n")
+    rows = rows.withColumn("new_text", F.when(F.size("gone") == 0, F.col("row.text")).otherwise(kept))
+    columns = {"text": F.col("new_text")}
     if "n_chars" in documents.columns:
-        columns["n_chars"] = F.when(F.col("cut.dropped") == 0, F.col("row.n_chars")).otherwise(F.char_length("cut.text"))
-    return result.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in documents.columns if c != "dropped_lines"),
-                         F.col("cut.dropped").alias("dropped_lines"))
+        columns["n_chars"] = F.when(F.size("gone") == 0, F.col("row.n_chars")).otherwise(F.char_length("new_text"))
+    return rows.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in documents.columns if c != "dropped_lines"),
+                       F.size(F.filter("gone", lambda x: x)).alias("dropped_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
