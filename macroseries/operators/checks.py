@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries import catalog
@@ -133,3 +133,28 @@ def quality_report(staging: DataFrame, marts: Mapping[str, DataFrame]) -> DataFr
     status = (F.when(F.col("failures") == 0, F.lit("pass"))
                .when(F.col("severity") == "warn", F.lit("warn")).otherwise(F.lit("fail")))
     return report.select(*REPORT_COLUMNS[:-1], status.alias("status"))
+
+
+def with_failed_checks(mart: DataFrame, name: str) -> DataFrame:
+    """The rows of the mart ``name`` with ``failed_checks``, the names of the checks that each row fails.
+
+    A repeated date fails on all of its rows. Copies of a date were already brought
+    together by the mart's own join, so counting them moves no further rows.
+    """
+    same_date = Window.partitionBy("entity", "fecha")
+    failures = {
+        "not_null": F.greatest(*[F.col(c).isNull() for c in MART_NOT_NULL[name]]),
+        "unique": F.count(F.lit(1)).over(same_date) > 1,
+    }
+    if name == "private_credit":
+        failures["components_within_total"] = F.coalesce(F.col("estimado_me") < 0, F.lit(False))
+    return mart.withColumn("failed_checks", F.array_compact(F.array(*[F.when(failed, F.lit(check)) for check, failed in failures.items()])))
+
+
+def held_back_counts(checked: DataFrame, name: str) -> DataFrame:
+    """Per entity, the rows built, published and failing each check, from rows with ``failed_checks``."""
+    failing = lambda check: F.count_if(F.array_contains("failed_checks", check))
+    return checked.groupBy(F.lit(name).alias("mart"), "entity").agg(
+        F.count(F.lit(1)).alias("built_rows"), F.count_if(F.size("failed_checks") == 0).alias("published_rows"),
+        failing("not_null").alias("null_rows"), failing("unique").alias("repeated_rows"),
+        failing("components_within_total").alias("negative_rows"))

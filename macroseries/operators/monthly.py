@@ -13,7 +13,7 @@ from macroseries import catalog
 from macroseries.functions import add_left_to_right, pct_change, ratio, share_of_total
 from macroseries.functions.numeric import round2
 from macroseries.operators import marts
-from macroseries.operators.series import dated, lag_rows, pivot_max, select_series_set
+from macroseries.operators.series import dated, lag_rows, pivot_max, select_series_set, without_nan
 
 #: The daily readings of the bulletin.
 READINGS = ("fx_gap_pct", "money_multiplier", "foreign_credit_pct")
@@ -86,3 +86,40 @@ def fx_gap_volatility(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("gap_dates"), F.sum("hundredths").alias("total"),
         F.sum(F.col("hundredths") * F.col("hundredths")).alias("squares"), F.max("move").alias("move")).select(
         "entity", "month", "gap_dates", F.when(n > 1, round2(deviation)).alias("stddev_gap"), round2(F.col("move")).alias("max_move"))
+
+
+def monthly_series(obs: DataFrame, names: list[str]) -> DataFrame:
+    """The named series by month: dates with a value, their mean, the last value and its change on a month and a year before.
+
+    A change is NULL unless exactly that earlier month has a value other than 0.
+    The mean is added up in date order, so it does not depend on how rows are dealt
+    over tasks; a month's list has at most 31 values.
+    """
+    daily = (without_nan(dated(select_series_set(obs, names))).where("valor is not null")
+             .groupBy("variable", "entity", "fecha").agg(F.max("valor").alias("valor")))
+    days = daily.groupBy("variable", "entity", month().alias("month")).agg(F.array_sort(F.collect_list(F.struct("fecha", "valor"))).alias("days"))
+    total = F.aggregate("days", F.lit(0.0), lambda total, day: total + day["valor"])
+    months = days.select("variable", "entity", "month", F.size("days").cast("long").alias("dates"), (total / F.size("days")).alias("avg_valor"),
+                         F.element_at("days", -1)["valor"].alias("close_valor"))
+    history = Window.partitionBy("variable", "entity").orderBy(F.year("month") * 12 + F.month("month"))
+    earlier = lambda back: F.max("close_valor").over(history.rangeBetween(-back, -back))
+    return months.select("*", pct_change(F.col("close_valor"), earlier(1)).alias("mom_pct"), pct_change(F.col("close_valor"), earlier(12)).alias("yoy_pct"))
+
+
+def credit_growth_contributions(obs: DataFrame) -> DataFrame:
+    """What each loan type and foreign-currency credit added to a month's growth of total private credit, in percentage points.
+
+    A month closes on its last date that has the total and all seven components
+    and whose components do not exceed the total, which marks bad data. Months that
+    do not follow a month with such a date are left out.
+    """
+    wide = pivot_max(without_nan(obs), [(catalog.CREDIT_TOTAL, "total"), *catalog.CREDIT_COMPONENTS])
+    parts = [*marts.COMPONENT_COLUMNS, "estimado_me"]
+    sound = (wide.withColumn("estimado_me", F.col("total") - marts.domestic_subtotal())
+             .where((F.col("total") > 0) & (F.col("estimado_me") >= 0)))
+    closing = sound.groupBy("entity", month().alias("month")).agg(F.max_by(F.struct("total", *parts), "fecha").alias("close"))
+    months = Window.partitionBy("entity").orderBy("month")
+    pairs = (closing.withColumns({"before": F.lag("close").over(months), "month_before": F.lag("month").over(months)})
+             .where(F.col("month_before") == F.add_months("month", -1)))
+    added = lambda name: round2((F.col("close")[name] - F.col("before")[name]) / F.col("before")["total"] * 100)
+    return pairs.select("entity", "month", added("total").alias("total_growth_pct"), *[added(name).alias(name) for name in parts])

@@ -23,6 +23,11 @@ def dated(obs: DataFrame) -> DataFrame:
     return obs.where(F.col("fecha").isNotNull())
 
 
+def without_nan(obs: DataFrame) -> DataFrame:
+    """The same rows with NULL in place of a value that is not a number."""
+    return obs.withColumn("valor", F.when(~F.isnan("valor"), F.col("valor")))
+
+
 def select_series(obs: DataFrame, name: str, alias: str,
                   keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One series by exact name, with its value renamed to ``alias``.

@@ -7,11 +7,14 @@ table as read back from storage, sorted by entity and date.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.operators import checks
 from macroseries.operators import marts as mart_ops
-from macroseries.session import kept_dir
+from macroseries.session import kept_dir, new_run_dir
 from macroseries.sources import tables
 from macroseries.sources.mart_tables import current_mart, read_mart, replace_marts, write_mart
 
@@ -68,3 +71,25 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in summaries[1:]:
         out = out.unionByName(part)
     return out
+
+
+def publish_checked_marts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the three marts, publish the rows that pass all checks and hold back the others.
+
+    The published marts are the current ones of the marts folder ``path``, by default
+    the folder kept for ``data_dir``. Each run's full marts go to a new folder below
+    it, where ``held_back`` rows lie apart with their ``failed_checks``. Returns, per
+    mart and entity, how many rows were built, published and failed each check.
+    """
+    path = path or kept_dir(spark, "checked_marts", data_dir)
+    obs = tables.observations(spark, data_dir)
+    run = new_run_dir(spark, "publish_checked_marts")
+    passed, counts = {}, []
+    for name, build in mart_ops.MARTS.items():
+        rows = checks.with_failed_checks(build(obs), name).withColumn("held_back", F.size("failed_checks") > 0)
+        rows.write.partitionBy("held_back").parquet(f"{run}/{name}")
+        checked = spark.read.schema(rows.schema).parquet(f"{run}/{name}")
+        passed[name] = checked.where("not held_back").drop("failed_checks", "held_back")
+        counts.append(checks.held_back_counts(checked, name))
+    replace_marts(spark, passed, path)
+    return reduce(DataFrame.unionByName, counts)

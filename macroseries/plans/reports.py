@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries import catalog
-from macroseries.operators import analytics, checks, monthly, profiles
+from macroseries.operators import analytics, checks, monthly, profiles, readings
 from macroseries.operators import marts as mart_ops
 from macroseries.sources import tables
 from macroseries.sources.catalog_table import catalog_series, paged_series_ids
@@ -232,3 +232,18 @@ def real_m2_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_gap_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the exchange-rate gap varied within each month."""
     return monthly.fx_gap_volatility(_obs(spark, data_dir))
+
+
+def monthly_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog series by month: mean, closing value and its changes."""
+    return monthly.monthly_series(_obs(spark, data_dir), catalog_series(tables.series_catalog(spark, data_dir)))
+
+
+def credit_growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's growth of private credit, split by what contributed to it."""
+    return monthly.credit_growth_contributions(_obs(spark, data_dir))
+
+
+def indicator_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's latest indicators and how unusual they are in their history."""
+    return readings.indicator_standing(_obs(spark, data_dir))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.operators import vintages
+from macroseries.operators import readings, vintages
+from macroseries.operators.store import checkpointed
 from macroseries.plans.loads import Landed
+from macroseries.schemas import OBSERVATION_KEY
+from macroseries.session import new_run_dir
 from macroseries.sources import batch as batches
 from macroseries.sources import tables
 
@@ -26,3 +29,14 @@ def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value ever reported for a series, entity and date, with the period in which it stood."""
     return vintages.value_vintages(all_reports(spark, data_dir))
+
+
+def apply_revisions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write a table with the latest reported value of every observation, and return the indicator readings that it changes.
+
+    The table (variable, entity, fecha, valor) goes to the new folder ``path``; the
+    stored observations stay as they are.
+    """
+    values = checkpointed(readings.first_and_latest_values(value_vintages(spark, data_dir)))
+    values.select(*OBSERVATION_KEY, "valor").write.parquet(path or new_run_dir(spark, "apply_revisions"))
+    return readings.changed_readings(values)
