@@ -2,8 +2,10 @@
 
 Each source gets a target number of words. Whole copies that every document of
 the source is certain to get are allocated first; the rest of the target is
-filled by a sample of fixed size in words. Its order is the Pareto order: each
-document's random odds divided by the odds with which it should be included.
+filled by a sample of fixed size in words, in which longer documents are likelier:
+a document's chance of one more copy grows with the number of binary digits of its
+size. The sample's order is the Pareto order: each document's random odds divided
+by the odds with which it should be included.
 Only DataFrame functions are used, and all totals are aggregated before they
 are shuffled, so a source that holds most rows costs no more than others.
 """
@@ -51,6 +53,24 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SH
             .select(*sizes.columns, "target"))
 
 
+def preference(size: Column) -> Column:
+    """How likely a document is sampled, relative to others of its source: the binary digits of its size."""
+    return F.length(F.bin(size))
+
+
+def chance_levels(classes: DataFrame) -> DataFrame:
+    """Per source, the ``level`` at which chances of ``min(1, level * preference)`` give samples of ``rest`` words on average.
+
+    ``classes`` has the words (``class_size``) of each source and preference, a few
+    dozen rows per source. The most preferred documents are the first to be certain.
+    """
+    filling = Window.partitionBy("source").orderBy(F.desc("preference"))
+    certain = F.coalesce(F.sum("class_size").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    open_ones = F.sum(F.col("class_size") * F.col("preference")).over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return (classes.withColumn("level", F.try_divide(F.col("rest") - certain, open_ones))
+            .groupBy("source").agg(F.greatest(F.max("level"), F.lit(0.0)).alias("level")))
+
+
 def with_draws(documents: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``size`` in words and ``luck``, a number in (0, 1) that depends on the document and the seed alone."""
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), 12)
@@ -60,17 +80,18 @@ def with_draws(documents: DataFrame, seed: int = 0) -> DataFrame:
 def sampling_plan(drawn: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
                   most: float = MOST_COPIES) -> DataFrame:
     """How to sample each source: one row per source with ``target``, the certain
-    ``whole`` copies, the inclusion ``odds`` of one more, the place in the Pareto
-    order where the sample ends (``last``) and the place of one document that
+    ``whole`` copies, the ``level`` of the chances of one more, the place in the
+    Pareto order where the sample ends (``last``) and the place of one document that
     fills the remaining gap best (``filler``)."""
-    sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
-    part = F.col("rate") - F.col("whole")
-    plan = stored(source_targets(sizes, weights, share, most)
-                  .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-                  .withColumn("whole", F.floor("rate"))
-                  .withColumn("odds", part / (1 - part))
-                  .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mixing-targets")
-    ranked = with_place(drawn, plan).where("size > 0 and odds > 0").withColumn("step", F.floor(F.col("place") * STEPS))
+    classes = stored(drawn.groupBy("source", preference(F.col("size")).alias("preference")).agg(F.sum("size").alias("class_size")), "mixing-sizes")
+    sizes = classes.groupBy("source").agg(F.sum("class_size").alias("source_size"))
+    targets = stored(source_targets(sizes, weights, share, most)
+                     .withColumn("whole", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))))
+                     .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mixing-targets")
+    levels = chance_levels(_same_source(classes, targets.select("source", "rest"), "inner"))
+    plan = stored(_same_source(targets, levels, "left"), "mixing-levels")
+    step = F.when(F.col("place") == 0, -1).otherwise(F.floor(F.col("place") * STEPS))  # the sample never ends among certain documents
+    ranked = with_place(drawn, plan).where("size > 0 and level > 0").withColumn("step", step)
     in_order = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     steps = (ranked.groupBy("source", "step", "rest").agg(F.sum("size").alias("words"))
              .withColumn("before", F.coalesce(F.sum("words").over(in_order), F.lit(0)))
@@ -81,9 +102,9 @@ def sampling_plan(drawn: DataFrame, weights: tuple = WEIGHTS, share: float = SHA
             .groupBy("source").agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.col("place"))).alias("inside"),
                                    F.min("step").alias("end_step")))
     ends = ends.select("source", F.coalesce("inside", F.col("end_step") / STEPS * F.lit(1 - 1e-15)).alias("last"))
-    plan = stored(_same_source(plan, ends, "left").withColumn("last", F.coalesce("last", F.when(F.col("odds") > 0, 1.0).otherwise(-1.0))),
+    plan = stored(_same_source(plan, ends, "left").withColumn("last", F.coalesce("last", F.when(F.col("level") > 0, 1.0).otherwise(-1.0))),
                   "mixing-ends")
-    sampled = with_place(drawn, plan).where("size > 0 and odds > 0")
+    sampled = with_place(drawn, plan).where("size > 0 and level > 0")
     taken = sampled.where("place <= last").groupBy("source").agg(F.sum("size").alias("sampled"))
     gaps = _same_source(plan, taken, "left").withColumn("gap", F.col("rest") - F.coalesce("sampled", F.lit(0)))
     left = _same_source(sampled.where("place > last").select("source", "size", "place"), gaps.select("source", "gap"), "inner")
@@ -102,15 +123,18 @@ def _same_source(left: DataFrame, right: DataFrame, how: str, *more: str) -> Dat
 
 
 def with_place(drawn: DataFrame, plan: DataFrame) -> DataFrame:
-    """Join each document with its source's plan and add its ``place`` in the Pareto
-    order: the ratio r of random odds to inclusion odds, as r / (1 + r)."""
-    luck = F.col("luck")
-    return _same_source(drawn, plan, "inner").withColumn("place", luck / (luck + (1 - luck) * F.col("odds")))
+    """Join each document with its source's plan and add its ``chance`` of one more copy
+    and its ``place`` in the Pareto order: the ratio r of random odds to inclusion
+    odds, as r / (1 + r), which is 0 for certain documents."""
+    luck, chance = F.col("luck"), F.col("chance")
+    behind, ahead = luck * (1 - chance), (1 - luck) * chance
+    return (_same_source(drawn, plan, "inner").withColumn("chance", F.least(F.lit(1.0), F.col("level") * preference(F.col("size"))))
+            .withColumn("place", F.coalesce(F.try_divide(behind, behind + ahead), F.lit(1.0))))
 
 
 def with_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``copies``, how often the mix takes each document."""
-    extra = (F.col("odds") > 0) & ((F.col("place") <= F.col("last")) | F.coalesce(F.col("place") == F.col("filler"), F.lit(False)))
+    extra = (F.col("level") > 0) & (F.col("size") > 0) & ((F.col("place") <= F.col("last")) | F.coalesce(F.col("place") == F.col("filler"), F.lit(False)))
     return with_place(drawn, plan).withColumn("copies", F.col("whole") + extra.cast("int"))
 
 
