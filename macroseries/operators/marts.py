@@ -117,3 +117,10 @@ MARTS = {
     "monetary_aggregates": monetary_aggregates,
     "private_credit": private_credit,
 }
+
+# The series that each mart is computed from.
+MART_SERIES = {
+    "fx_gap": (catalog.OFFICIAL_RATE, catalog.PARALLEL_RATE),
+    "monetary_aggregates": (catalog.MONETARY_BASE, catalog.M2),
+    "private_credit": (catalog.CREDIT_TOTAL, *(name for name, _ in catalog.CREDIT_COMPONENTS)),
+}

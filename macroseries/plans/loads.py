@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from macroseries.session import new_run_dir
 from macroseries.sources import batch as batches
 from macroseries.sources import tables
 from macroseries.sources.catalog_table import catalog_series, paged_series_ids
-from macroseries.sources.mart_tables import BUCKET_COLUMN, entity_bucket, read_mart, write_mart
+from macroseries.sources.mart_tables import bucket_count, entity_bucket, read_mart, write_mart
 from macroseries.sources.quarantine import bad_responses
 
 OBSERVED_COLUMNS = ("variable", "entity", "fecha", "valor")
@@ -205,39 +206,42 @@ def daily_refresh(spark: SparkSession, data_dir: str, table_path: str | None = N
     return checks.quality_report(table.read(spark), marts)
 
 
-def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_touched_entities(spark: SparkSession, table: ObservationStore, appended: DataFrame, paths: dict[str, str], buckets: int) -> DataFrame:
+    """Bring marts built before a load up to date, rewriting only the buckets of entities that it touched.
+
+    ``appended`` has the rows that the load added to ``table``. A mart is touched by
+    dated rows of its own series alone. Returns, per mart, the entities touched, the
+    buckets rewritten and the mart's rows afterwards.
+    """
+    bucket = entity_bucket(F.col("entity"), buckets)
+    summaries = []
+    for name, path in paths.items():
+        own = appended.where(F.col("variable").isin(*mart_ops.MART_SERIES[name]) & F.col("fecha").isNotNull())
+        touched = own.agg(F.collect_set(bucket).alias("buckets"), F.countDistinct("entity").alias("entities")).first()
+        if touched["buckets"]:
+            scope = table.read(spark).where(bucket.isin(touched["buckets"]))
+            write_mart(mart_ops.MARTS[name](scope), path, buckets, only_touched_buckets=True)
+        summaries.append(read_mart(spark, path, name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("mart"), F.lit(touched["entities"]).cast("long").alias("touched_entities"),
+            F.lit(len(touched["buckets"])).cast("long").alias("refreshed_buckets"), "rows"))
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """After a load, rebuild the marts only for the entities it touched.
 
-    The marts are built once from the table before the load. The completed
-    incremental run is then applied, and each mart is rebuilt for the entity
-    buckets holding an appended row, replacing just those bucket partitions;
-    each mart then equals a full rebuild. Returns, per mart, the entities the
-    load touched, the buckets rewritten and the mart's rows afterwards.
+    The marts are built once from the table before the load, in the new folder
+    ``path``. The completed incremental run is then applied, and each mart is
+    refreshed; it then equals a full rebuild.
     """
     landed = Landed.read(spark, data_dir)
-    folder = new_run_dir(spark, "incremental_mart_refresh")
-    table = ObservationStore(f"{folder}/observations", (tables.table_path(data_dir, "observations"),))
+    path = path or new_run_dir(spark, "incremental_mart_refresh")
+    table = ObservationStore(f"{path}/observations", (tables.table_path(data_dir, "observations"),))
     store.init_observation_table(spark, table)
-    paths = build_all_marts(spark, table.read(spark), f"{folder}/marts")
+    buckets = bucket_count(table.read(spark).agg(F.approx_count_distinct("entity")).first()[0])
+    paths = build_all_marts(spark, table.read(spark), f"{path}/marts", buckets)
     results = apply_runs(spark, table, landed, landed.runs("incremental", "completed"))
-    appended = _appended(results, spark)
-    touched = (appended.select(entity_bucket(F.col("entity")).alias(BUCKET_COLUMN), "entity")
-               .agg(F.collect_set(BUCKET_COLUMN).alias("buckets"),
-                    F.countDistinct("entity").alias("entities")).first())
-    buckets = sorted(touched["buckets"])
-    if buckets:
-        scope = table.read(spark).where(entity_bucket(F.col("entity")).isin(buckets))
-        for name, path in paths.items():
-            write_mart(mart_ops.MARTS[name](scope), path, only_touched_buckets=True)
-    summaries = [read_mart(spark, path, name).agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(name).alias("mart"),
-                         F.lit(touched["entities"]).cast("long").alias("touched_entities"),
-                         F.lit(len(buckets)).cast("long").alias("refreshed_buckets"), "rows")
-                 for name, path in paths.items()]
-    out = summaries[0]
-    for part in summaries[1:]:
-        out = out.unionByName(part)
-    return out
+    return refresh_touched_entities(spark, table, _appended(results, spark), paths, buckets)
 
 
 def mart_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:

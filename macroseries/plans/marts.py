@@ -16,15 +16,15 @@ from macroseries.operators import checks
 from macroseries.operators import marts as mart_ops
 from macroseries.session import kept_dir, new_run_dir
 from macroseries.sources import tables
-from macroseries.sources.mart_tables import current_mart, read_mart, replace_marts, write_mart
+from macroseries.sources.mart_tables import DEFAULT_BUCKETS, current_mart, read_mart, replace_marts, write_mart
 
 
-def build_all_marts(spark: SparkSession, obs: DataFrame, folder: str) -> dict[str, str]:
+def build_all_marts(spark: SparkSession, obs: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> dict[str, str]:
     """Write all three mart tables to new folders below ``folder``; returns their paths."""
     paths = {}
     for name in mart_ops.MARTS:
         paths[name] = f"{folder}/{name}"
-        write_mart(mart_ops.MARTS[name](obs), paths[name])
+        write_mart(mart_ops.MARTS[name](obs), paths[name], buckets)
     return paths
 
 

@@ -30,6 +30,7 @@ BUCKET_COLUMN = "entity_bucket"
 BUILD_COLUMN = "build"
 BUILD_LOG = "mart string, build string"
 DEFAULT_BUCKETS = 16
+ENTITIES_PER_BUCKET, MOST_BUCKETS = 8, 4096
 
 
 def entity_bucket(entity: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -37,6 +38,11 @@ def entity_bucket(entity: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(entity), F.lit(buckets)).cast("int")
 
 
+def bucket_count(entities: int) -> int:
+    """Buckets of a mart that is refreshed by bucket: a touched entity has few others rewritten with it."""
+    return min(max(entities // ENTITIES_PER_BUCKET, DEFAULT_BUCKETS), MOST_BUCKETS)
+
+
 def mart_schema(spark: SparkSession, name: str) -> T.StructType:
     """Output schema of a mart, derived from its operator without running it."""
     empty = spark.createDataFrame([], OBSERVATIONS)
