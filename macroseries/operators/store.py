@@ -150,30 +150,35 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 @dataclass
 class AppendResult:
-    """Rows a load appended, counted before the write."""
+    """Rows a load appended, counted before the write, and the whole batch."""
 
     rows: DataFrame
     count: int
+    batch: DataFrame
 
 
 def append_unseen(spark: SparkSession, store: ObservationStore, batch: DataFrame,
-                  broadcast_rows: int = BROADCAST_BATCH_ROWS) -> AppendResult:
+                  broadcast_rows: int = BROADCAST_BATCH_ROWS, source: str | None = None) -> AppendResult:
     """Append the batch rows whose key is not stored yet.
 
+    A batch may hold the rows of many runs, told apart by the column ``source``. A
+    key is then appended from the first run that reports it, by ``ingested_at``, which
+    is what appending run after run comes to, with one scan of the stored table.
+
     The batch must already carry ``ingested_at``. It is checkpointed, its
     size and date range measured, and the new rows computed and checkpointed
     in turn; they are counted before anything is written, and nothing is
     written when there are none. The write appends files by column name.
     """
-    batch = checkpointed(batch.select(*OBSERVATION_COLUMNS))
+    batch = checkpointed(batch.select(*OBSERVATION_COLUMNS, *([source] if source else [])))
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.min("fecha").alias("lo"),
                       F.max("fecha").alias("hi")).first()
-    new_rows = checkpointed(unseen_rows(batch, store.read(spark), stats["n"],
-                                        (stats["lo"], stats["hi"]), broadcast_rows))
+    unseen = unseen_rows(batch, store.read(spark), stats["n"], (stats["lo"], stats["hi"]), broadcast_rows)
+    new_rows = checkpointed(first_reports(unseen, source, "ingested_at") if source else unseen)
     count = new_rows.count()
     if count:
         store.write_segment(new_rows, f"load-{uuid.uuid4().hex}")
-    return AppendResult(new_rows, count)
+    return AppendResult(new_rows, count, batch)
 
 
 def revisions(batch: DataFrame, stored: DataFrame) -> DataFrame:

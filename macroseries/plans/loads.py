@@ -3,8 +3,8 @@
 The stored table given in ``data_dir`` is read-only here, so each job that
 writes starts a table of its own in a fresh folder below the shared folder,
 seeded with the given table: appends go to the new folder, reads see seed
-and appends together. Runs are applied one at a time in order of their
-clock, each stamped with its own ``as_of``.
+and appends together. Every loader has runs of its own, so a job may apply many:
+all go into one batch, and each row is stamped with the ``as_of`` of its run.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from macroseries.functions.dates import iso_date, lookback_start_date
 from macroseries.operators import checks, profiles, store
 from macroseries.operators import marts as mart_ops
 from macroseries.operators.store import AppendResult, ObservationStore
 from macroseries.plans.marts import build_all_marts, replace_all_marts
+from macroseries.schemas import OBSERVATION_COLUMNS
 from macroseries.session import new_run_dir
 from macroseries.sources import batch as batches
 from macroseries.sources import tables
@@ -51,11 +53,18 @@ class Landed:
         return (self.load_runs.where((F.col("mode") == mode) & (F.col("status") == status))
                 .orderBy("as_of", "run_id").collect())
 
-    def batch(self, run: Row, strict: bool = True) -> DataFrame:
-        """A run's decoded rows stamped with the run's clock."""
-        rows = batches.one_run(self.page_bodies, self.quote_bodies, self.load_runs,
-                               self.series_ids, run["run_id"], strict)
-        return store.with_load_time(rows, run["as_of"])
+    def batch(self, runs: list[Row], strict: bool = True) -> DataFrame:
+        """The decoded rows of ``runs`` with their run_id, stamped with the run's clock."""
+        chosen = F.col("run_id").isin([run["run_id"] for run in runs])
+        return batches.stamped_batch(self.page_bodies.where(chosen), self.quote_bodies.where(chosen),
+                                     self.load_runs.where(chosen), self.series_ids, strict)
+
+    def comparable(self, stored: DataFrame, runs: list[Row]) -> DataFrame:
+        """The rows of ``stored`` whose dates the batch of ``runs`` can reach: none lies before all request windows."""
+        chosen = F.col("run_id").isin([run["run_id"] for run in runs])
+        starts = (self.page_bodies.where(chosen).select(iso_date(F.col("desde")).alias("start"))
+                  .unionByName(self.load_runs.where(chosen).select(lookback_start_date(F.col("as_of"), F.col("days")).alias("start"))))
+        return stored.where(F.col("fecha") >= F.lit(starts.agg(F.min("start")).first()[0]))
 
 
 def seeded_store(spark: SparkSession, data_dir: str, job: str, path: str | None = None) -> ObservationStore:
@@ -68,9 +77,9 @@ def seeded_store(spark: SparkSession, data_dir: str, job: str, path: str | None
 
 
 def apply_runs(spark: SparkSession, table: ObservationStore, landed: Landed,
-               runs: list[Row]) -> list[AppendResult]:
-    """Apply runs in order; each sees the rows earlier runs appended."""
-    return [store.append_unseen(spark, table, landed.batch(run)) for run in runs]
+               runs: list[Row]) -> AppendResult:
+    """Apply runs as if one after another in order of their clocks, with one scan of the stored table."""
+    return store.append_unseen(spark, table, landed.batch(runs), source="run_id")
 
 
 def stored_rows_report(spark: SparkSession, table: ObservationStore, names: list[str]) -> DataFrame:
@@ -100,22 +109,11 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_and_report(spark, data_dir, "incremental", "incremental_load")
 
 
-def _appended(results: list[AppendResult], spark: SparkSession) -> DataFrame:
-    frames = [r.rows for r in results]
-    if not frames:
-        return spark.createDataFrame([], tables.TABLES["observations"])
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def append_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the completed incremental run's unseen rows; returns them."""
     landed = Landed.read(spark, data_dir)
     table = seeded_store(spark, data_dir, "append_new_observations")
-    results = apply_runs(spark, table, landed, landed.runs("incremental", "completed"))
-    return _appended(results, spark)
+    return apply_runs(spark, table, landed, landed.runs("incremental", "completed")).rows.select(*OBSERVATION_COLUMNS)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,37 +121,23 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     completed rerun; returns every appended row."""
     landed = Landed.read(spark, data_dir)
     table = seeded_store(spark, data_dir, "resume_stopped_load")
-    runs = sorted(landed.runs("incremental", "stopped") + landed.runs("incremental", "completed"),
-                  key=lambda r: (r["as_of"], r["run_id"]))
-    return _appended(apply_runs(spark, table, landed, runs), spark)
+    runs = landed.runs("incremental", "stopped") + landed.runs("incremental", "completed")
+    return apply_runs(spark, table, landed, runs).rows.select(*OBSERVATION_COLUMNS)
 
 
 def unseen_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the completed incremental run's rows a load would append."""
     landed = Landed.read(spark, data_dir)
-    obs = tables.observations(spark, data_dir)
-    frames = [store.unseen_rows(landed.batch(run), obs).select(*OBSERVED_COLUMNS)
-              for run in landed.runs("incremental", "completed")]
-    if not frames:
-        return obs.select(*OBSERVED_COLUMNS).limit(0)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    runs = landed.runs("incremental", "completed")
+    stored = landed.comparable(tables.observations(spark, data_dir), runs)
+    return store.unseen_rows(landed.batch(runs), stored).select(*OBSERVED_COLUMNS)
 
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values the completed incremental run reports differently from storage."""
     landed = Landed.read(spark, data_dir)
-    obs = tables.observations(spark, data_dir)
-    frames = [store.revisions(landed.batch(run), obs)
-              for run in landed.runs("incremental", "completed")]
-    if not frames:
-        return store.revisions(obs.limit(0), obs)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    runs = landed.runs("incremental", "completed")
+    return store.revisions(landed.batch(runs), landed.comparable(tables.observations(spark, data_dir), runs))
 
 
 def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +224,8 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str, path: str | Non
     store.init_observation_table(spark, table)
     buckets = bucket_count(table.read(spark).agg(F.approx_count_distinct("entity")).first()[0])
     paths = build_all_marts(spark, table.read(spark), f"{path}/marts", buckets)
-    results = apply_runs(spark, table, landed, landed.runs("incremental", "completed"))
-    return refresh_touched_entities(spark, table, _appended(results, spark), paths, buckets)
+    appended = apply_runs(spark, table, landed, landed.runs("incremental", "completed")).rows
+    return refresh_touched_entities(spark, table, appended, paths, buckets)
 
 
 def mart_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:

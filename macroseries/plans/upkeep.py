@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from macroseries.operators.series_store import SeriesStore
 from macroseries.operators.store import ObservationStore
 from macroseries.plans.loads import Landed, seeded_store
 from macroseries.plans.marts import replace_all_marts
-from macroseries.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from macroseries.schemas import OBSERVATIONS
 from macroseries.session import kept_dir, new_run_dir
 from macroseries.sources import batch as batches
 from macroseries.sources import tables
@@ -49,17 +47,11 @@ def load_runs_at_once(spark: SparkSession, table: ObservationStore, landed: Land
     runs = store.checkpointed(runs)
     ids = [r["run_id"] for r in runs.select("run_id").collect()]  # a few rows for each loader
     chosen = F.col("run_id").isin(ids)
-    rows = batches.run_batch(landed.page_bodies.where(chosen), landed.quote_bodies.where(chosen), runs, landed.series_ids)
-    batch = store.checkpointed(rows.join(runs.select("run_id", F.col("as_of").alias("ingested_at")), "run_id"))
-    size, low, high = batch.agg(F.count(F.lit(1)), F.min("fecha"), F.max("fecha")).first()
-    stored = table.read(spark)
-    before = stored.count()
-    unseen = store.unseen_rows(batch, stored, size, (low, high))
-    new = store.checkpointed(store.first_reports(unseen, "run_id", "ingested_at"))
-    if not new.isEmpty():
-        table.write_segment(new.select(*OBSERVATION_COLUMNS), f"load-{uuid.uuid4().hex}")
+    batch = batches.stamped_batch(landed.page_bodies.where(chosen), landed.quote_bodies.where(chosen), runs, landed.series_ids)
+    before = table.read(spark).count()
+    loaded = store.append_unseen(spark, table, batch, source="run_id")
     count = lambda df, name: df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
-    report = (runs.join(count(batch, "batch_rows"), "run_id", "left").join(count(new, "appended_rows"), "run_id", "left")
+    report = (runs.join(count(loaded.batch, "batch_rows"), "run_id", "left").join(count(loaded.rows, "appended_rows"), "run_id", "left")
               .fillna(0, ["batch_rows", "appended_rows"]))
     so_far = Window.orderBy("as_of", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return report.select("run_id", "as_of", "batch_rows", "appended_rows", (F.lit(before) + F.sum("appended_rows").over(so_far)).alias("stored_rows"))

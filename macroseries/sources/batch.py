@@ -30,9 +30,8 @@ def run_batch(page_bodies: DataFrame, quote_bodies: DataFrame, load_runs: DataFr
     return page_rows.unionByName(quote_rows).withColumn("valor", F.when(~F.isnan(value), value))  # a NaN counts as missing
 
 
-def one_run(page_bodies: DataFrame, quote_bodies: DataFrame, load_runs: DataFrame,
-            series_ids: DataFrame, run_id: int, strict: bool = True) -> DataFrame:
-    """The batch of one run; the run filter reaches the Parquet scans."""
-    return run_batch(page_bodies.where(F.col("run_id") == run_id),
-                     quote_bodies.where(F.col("run_id") == run_id),
-                     load_runs.where(F.col("run_id") == run_id), series_ids, strict)
+def stamped_batch(page_bodies: DataFrame, quote_bodies: DataFrame, load_runs: DataFrame,
+                  series_ids: DataFrame, strict: bool = True) -> DataFrame:
+    """The batch of every run in ``load_runs``, with the run's clock as ``ingested_at``."""
+    clocks = load_runs.select("run_id", F.col("as_of").alias("ingested_at"))
+    return run_batch(page_bodies, quote_bodies, load_runs, series_ids, strict).join(F.broadcast(clocks), "run_id")

@@ -36,7 +36,8 @@ def test_runs_applied_at_once_equal_runs_applied_in_turn(spark, tmp_path):
     landed = loads.Landed.read(spark, folder)
     at_once, in_turn = (loads.seeded_store(spark, folder, "test", str(tmp_path / name)) for name in ("once", "turn"))
     upkeep.load_runs_at_once(spark, at_once, landed, landed.load_runs)
-    loads.apply_runs(spark, in_turn, landed, landed.load_runs.orderBy("as_of", "run_id").collect())
+    for run in landed.load_runs.orderBy("as_of", "run_id").collect():
+        loads.apply_runs(spark, in_turn, landed, [run])
     assert same(at_once.read(spark), in_turn.read(spark))
 
 
