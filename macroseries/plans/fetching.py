@@ -32,23 +32,26 @@ class Services:
     prepare_pages: Callable[[DataFrame], DataFrame] = lambda requests: requests
     prepare_quotes: Callable[[DataFrame], DataFrame] = lambda requests: requests
 
-    def fetch_pages(self, spark: SparkSession, series_catalog: DataFrame, entities: DataFrame, run: Row, landing: str) -> DataFrame:
-        """Land every page of every paged series of ``entities`` for a run."""
+    def fetch_pages(self, spark: SparkSession, series_catalog: DataFrame, entities: DataFrame, run: Row | None, landing: str) -> DataFrame:
+        """Land every page of every paged series of ``entities`` for a run, or for the run that each entity names."""
         ids = [r["series_id"] for r in paged_series_ids(series_catalog).orderBy("series_id").collect()]  # the catalog is small
         requests = fetch.paged_first_requests(ids, entities, run, self.page_url)
         return fetch.fetch_paged_series(spark, requests, self.transport, landing, self.page_url, self.max_attempts,
                                         prepare=self.prepare_pages, retry_wait=self.retry_wait)
 
-    def fetch_quotes(self, spark: SparkSession, entities: DataFrame, run: Row, landing: str) -> DataFrame:
-        """Land the quote feed of each of ``entities`` for a run."""
+    def fetch_quotes(self, spark: SparkSession, entities: DataFrame, run: Row | None, landing: str) -> DataFrame:
+        """Land the quote feed of each of ``entities`` for a run, or for the run that each entity names."""
         return fetch.fetch_quote_feed(spark, fetch.quote_requests(entities, run, self.quote_url), self.transport, landing,
                                       self.max_attempts, prepare=self.prepare_quotes, retry_wait=self.retry_wait)
 
 
 def fetch_and_load(spark: SparkSession, table: ObservationStore, series_catalog: DataFrame, entities: DataFrame,
-                   run: Row, services: Services, landing: str) -> DataFrame:
+                   run: Row | None, services: Services, landing: str) -> DataFrame:
     """Fetch every catalog series of every entity for ``run`` (run_id, as_of, days), then append what is not stored yet.
 
+    Without ``run``, each entity row names its own run in these columns, and the runs
+    are stored as if one after another.
+
     All fetching ends before anything is stored: a request without a usable
     response raises ``UnansweredRequests``, and the table stays as it was. The raw
     responses stay in the new folder ``landing``. Returns, per catalog series, the
@@ -56,10 +59,10 @@ def fetch_and_load(spark: SparkSession, table: ObservationStore, series_catalog:
     """
     pages = services.fetch_pages(spark, series_catalog, entities, run, f"{landing}/page_bodies")
     quotes = services.fetch_quotes(spark, entities, run, f"{landing}/quote_bodies")
-    clock = spark.createDataFrame([(run["run_id"], run["as_of"], run["days"])], "run_id long, as_of timestamp_ntz, days int")
-    batch = store.with_load_time(batches.run_batch(pages, quotes, clock, paged_series_ids(series_catalog)), run["as_of"])
-    appended = store.append_unseen(spark, table, batch).rows
+    clocks = store.checkpointed(fetch.with_run(entities, run).select("run_id", "as_of", "days").distinct())
+    batch = batches.stamped_batch(pages, quotes, clocks, paged_series_ids(series_catalog))
+    loaded = store.append_unseen(spark, table, batch, source="run_id")
     count = lambda rows, name: rows.groupBy("variable").agg(F.count(F.lit(1)).alias(name))
     report = stored_rows_report(spark, table, catalog_series(series_catalog))
-    return (report.join(count(batch, "fetched_rows"), "variable", "left").join(count(appended, "appended_rows"), "variable", "left")
+    return (report.join(count(loaded.batch, "fetched_rows"), "variable", "left").join(count(loaded.rows, "appended_rows"), "variable", "left")
             .fillna(0).select("variable", "fetched_rows", "appended_rows", "stored_rows"))

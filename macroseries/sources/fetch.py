@@ -143,19 +143,29 @@ def _with_body_ids(landed: DataFrame, request_columns, tag: str) -> DataFrame:
     return landed.withColumn("body_id", F.xxhash64(*key))
 
 
-def paged_first_requests(series_ids: list[int], entities: DataFrame, run: Row,
+def with_run(entities: DataFrame, run: Row | None) -> DataFrame:
+    """``entities`` with the run_id, as_of and days of the run that fetches them.
+
+    Without ``run``, the rows have these columns already: each loader's run fetches
+    entities of its own, and all runs are fetched together.
+    """
+    if run is None:
+        return entities
+    return entities.select("entity", F.lit(run["run_id"]).cast("long").alias("run_id"),
+                           F.lit(run["as_of"]).cast("timestamp_ntz").alias("as_of"), F.lit(run["days"]).alias("days"))
+
+
+def paged_first_requests(series_ids: list[int], entities: DataFrame, run: Row | None,
                          base_url: str) -> DataFrame:
-    """Offset 0 of every paged series for every entity over a run's lookback.
+    """Offset 0 of every paged series for every entity over its run's lookback.
 
     ``series_ids`` is the fixed-size catalog; each entity row is expanded to
-    one request per series.
+    one request per series. For ``run`` see ``with_run``.
     """
-    as_of, days = F.lit(run["as_of"]).cast("timestamp_ntz"), F.lit(run["days"])
-    requests = entities.select(
-        F.lit(run["run_id"]).cast("long").alias("run_id"),
-        F.explode(F.array(*[F.lit(i) for i in series_ids])).alias("series_id"), "entity",
-        iso_text(lookback_start_date(as_of, days)).alias("desde"),
-        iso_text(F.to_date(as_of)).alias("hasta"),
+    requests = with_run(entities, run).select(
+        "run_id", F.explode(F.array(*[F.lit(i) for i in series_ids])).alias("series_id"), "entity",
+        iso_text(lookback_start_date(F.col("as_of"), F.col("days"))).alias("desde"),
+        iso_text(F.to_date("as_of")).alias("hasta"),
         F.lit(0).alias("page_offset"), F.lit(PAGE_LIMIT).alias("page_limit"))
     return with_page_urls(requests, base_url)
 
@@ -214,10 +224,9 @@ def fetch_paged_series(spark: SparkSession, first_requests: DataFrame, transport
     return landed
 
 
-def quote_requests(entities: DataFrame, run: Row, url: str) -> DataFrame:
-    """One quote feed request per entity for a run."""
-    return entities.select(F.lit(run["run_id"]).cast("long").alias("run_id"), "entity",
-                           F.lit(url).alias("url"), F.lit(None).cast("string").alias("query"))
+def quote_requests(entities: DataFrame, run: Row | None, url: str) -> DataFrame:
+    """One quote feed request per entity for its run; for ``run`` see ``with_run``."""
+    return with_run(entities, run).select("run_id", "entity", F.lit(url).alias("url"), F.lit(None).cast("string").alias("query"))
 
 
 def fetch_quote_feed(spark: SparkSession, requests: DataFrame, transport: Callable, landing: str,
