@@ -134,19 +134,24 @@ def out_of_window_rows(page_bodies: DataFrame, series_ids: DataFrame) -> DataFra
         "run_id", "variable", "entity", "fecha", "valor")
 
 
-def pending_page_requests(needed_first_pages: DataFrame, page_bodies: DataFrame) -> DataFrame:
-    """Page requests a run still lacks a usable response for.
-
-    ``needed_first_pages`` holds offset 0 of every request the run must make
-    (run_id, series_id, entity, desde, hasta). The further pages come from
-    the reported count of each request's latest usable first page. A needed
-    page is pending when the run holds no usable body for it.
+def pending_page_requests(entities: DataFrame, windows: DataFrame, series_ids: list[int],
+                          page_bodies: DataFrame) -> DataFrame:
+    """Page requests that runs still lack a usable response for.
+
+    Each run of ``windows`` (run_id, desde, hasta) needs offset 0 of every series
+    for every entity, and the further pages that the reported count of its latest
+    usable first page calls for. The series answered for an entity are gathered
+    before they are compared, so the needed requests are never shuffled one by one.
     """
-    key = ["run_id", "series_id", "entity", "desde", "hasta"]
-    bodies = page_bodies.join(needed_first_pages.select(*key).distinct(), key, "left_semi")
-    planned = page_plan(bodies).select(*key, "page_offset")
-    needed = (needed_first_pages.select(*key, F.lit(0).alias("page_offset"))
-              .unionByName(planned).distinct())
-    usable = usable_bodies(bodies).select(*key, "page_offset")
-    return (needed.join(usable, [*key, "page_offset"], "left_anti")
+    asked = (page_bodies.where(F.col("series_id").isin(series_ids))
+             .join(F.broadcast(windows), ["run_id", "desde", "hasta"], "left_semi"))
+    usable = usable_bodies(asked).select(*PAGE_REQUEST_KEY)
+    answered = (usable.where(F.col("page_offset") == 0).groupBy("run_id", "entity")
+                .agg(F.collect_set("series_id").alias("answered")))
+    wanted = F.array(*[F.lit(i) for i in series_ids]).cast("array<int>")
+    open_series = F.array_except(wanted, F.coalesce("answered", F.array().cast("array<int>")))
+    first = (entities.select("entity").crossJoin(F.broadcast(windows)).join(answered, ["run_id", "entity"], "left")
+             .select("run_id", F.explode(open_series).alias("series_id"), "entity", "desde", "hasta", F.lit(0).alias("page_offset")))
+    further = page_plan(asked).where(F.col("page_offset") > 0).select(*PAGE_REQUEST_KEY)
+    return (first.unionByName(further.join(usable, list(PAGE_REQUEST_KEY), "left_anti"))
             .withColumn("page_limit", F.lit(PAGE_LIMIT)))
