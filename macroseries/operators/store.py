@@ -173,8 +173,10 @@ def append_unseen(spark: SparkSession, store: ObservationStore, batch: DataFrame
     batch = checkpointed(batch.select(*OBSERVATION_COLUMNS, *([source] if source else [])))
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.min("fecha").alias("lo"),
                       F.max("fecha").alias("hi")).first()
-    unseen = unseen_rows(batch, store.read(spark), stats["n"], (stats["lo"], stats["hi"]), broadcast_rows)
-    new_rows = checkpointed(first_reports(unseen, source, "ingested_at") if source else unseen)
+    new_rows = checkpointed(unseen_rows(batch, store.read(spark), stats["n"],
+                                        (stats["lo"], stats["hi"]), broadcast_rows))
+    if source:
+        new_rows = checkpointed(first_reports(new_rows, source, "ingested_at"))
     count = new_rows.count()
     if count:
         store.write_segment(new_rows, f"load-{uuid.uuid4().hex}")
