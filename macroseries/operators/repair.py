@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroseries import catalog
@@ -28,27 +28,29 @@ def with_row_fault(obs: DataFrame, accepted: Sequence[str] = catalog.ACCEPTED_SE
     return obs.select(*OBSERVATION_COLUMNS, F.when(missing, "missing").when(~F.col("variable").isin(list(accepted)), "unknown_name").alias("reason"))
 
 
-def _copies(valid: DataFrame) -> DataFrame:
-    return valid.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def _valid_by_key(obs: DataFrame, accepted: Sequence[str]) -> DataFrame:
+    """The valid rows, those of one series, entity and date together, so that nothing below shuffles them again."""
+    return with_row_fault(obs, accepted).where("reason is null").drop("reason").repartition(*OBSERVATION_KEY)
 
 
 def kept_rows(obs: DataFrame, accepted: Sequence[str] = catalog.ACCEPTED_SERIES) -> DataFrame:
     """One row per series, entity and date: the earliest loaded, then the largest value."""
-    valid = with_row_fault(obs, accepted).where("reason is null").drop("reason")
     first = F.min(F.struct("ingested_at", (-F.col("valor")).alias("order"), "valor")).alias("first")
-    return valid.groupBy(*OBSERVATION_KEY).agg(first).select(*OBSERVATION_KEY, "first.valor", "first.ingested_at")
+    return _valid_by_key(obs, accepted).groupBy(*OBSERVATION_KEY).agg(first).select(*OBSERVATION_KEY, "first.valor", "first.ingested_at")
 
 
 def quarantined_rows(obs: DataFrame, accepted: Sequence[str] = catalog.ACCEPTED_SERIES) -> DataFrame:
     """All other rows, repeats included, with their ``reason``.
 
-    Equal rows are counted before they are shuffled, the kept one is taken off, and
-    the rest are written out again in portions, so no task holds all copies of a row.
+    Equal rows are counted, the kept one is taken off its count, and the rest are
+    written out again in portions, so no task holds or writes all copies of a row.
     """
-    rows = with_row_fault(obs, accepted)
-    counts = _copies(rows.where("reason is null")).unionByName(kept_rows(obs, accepted).withColumn("copies", F.lit(-1).cast("long")))
-    left = counts.groupBy(*OBSERVATION_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    counts = _valid_by_key(obs, accepted).groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("stored"))
+    kept_first = Window.partitionBy(*OBSERVATION_KEY).orderBy("ingested_at", F.desc("valor"))
+    kept = F.when(F.row_number().over(kept_first) == 1, 1).otherwise(0)
+    left = counts.select(*OBSERVATION_COLUMNS, (F.col("stored") - kept).alias("copies")).where("copies > 0")
     portions = left.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(COPIES_TOGETHER).cast("long"))).alias("before"))
     repeated = portions.repartition(*OBSERVATION_COLUMNS, "before").select(
         *OBSERVATION_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("copies") - F.col("before"), F.lit(COPIES_TOGETHER)))).alias("copy"))
-    return rows.where("reason is not null").unionByName(repeated.select(*OBSERVATION_COLUMNS, F.lit("repeated").alias("reason")))
+    faulty = with_row_fault(obs, accepted).where("reason is not null")
+    return faulty.unionByName(repeated.select(*OBSERVATION_COLUMNS, F.lit("repeated").alias("reason")))

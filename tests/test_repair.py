@@ -35,3 +35,10 @@ def test_both_outputs_hold_exactly_the_stored_rows(spark, tmp_path, name):
     assert both.exceptAll(obs).count() == obs.exceptAll(both).count() == 0
     assert repair.quarantined_rows(repaired).count() == 0 and repair.kept_rows(repaired).exceptAll(repaired).count() == 0
     assert all(check_unique(mart(repaired)).count() == 0 for mart in MARTS.values())
+
+
+def test_valid_rows_are_shuffled_once_for_each_output(spark):
+    obs = observations(spark, [("m2", "2024-01-02", 1.0)])
+    by_key = lambda rows: rows._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    assert by_key(repair.kept_rows(obs)) == 1
+    assert by_key(repair.quarantined_rows(obs)) == 2  # the second one deals out the repeated rows
