@@ -22,15 +22,17 @@ def value_vintages(reports: DataFrame) -> DataFrame:
     value does. Returns the key, version (from 1), valor, valid_from and valid_to,
     which is NULL for the latest version.
 
-    Copies of a report are combined before they are shuffled; each window then
-    holds one row for every instant at which its observation was reported.
+    All reports of an observation meet in one task, which sorts them once for every
+    window. The table is therefore shuffled once, and no task holds more than it sorts.
     """
-    value = F.when(~F.isnan("valor"), F.col("valor"))
-    dated = reports.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull())
-    instants = dated.groupBy(*OBSERVATION_KEY, "reported_at").agg(F.max(value).alias("valor"))
+    value = F.when(~F.isnan("valor"), F.col("valor")).alias("valor")
+    dated = reports.where(F.col("variable").isNotNull() & F.col("fecha").isNotNull()).select(*OBSERVATION_KEY, "reported_at", value)
+    largest_first = Window.partitionBy(*OBSERVATION_KEY).orderBy("reported_at", F.desc_nulls_last("valor"))
+    ordered = dated.select("*", F.row_number().over(largest_first).alias("place"), F.lag("reported_at").over(largest_first).alias("instant_before"))
+    instants = ordered.where((F.col("place") == 1) | ~F.col("reported_at").eqNullSafe(F.col("instant_before"))).drop("instant_before")
     history = Window.partitionBy(*OBSERVATION_KEY).orderBy("reported_at")
-    before = instants.select("*", F.lag("valor").over(history).alias("earlier"), F.row_number().over(history).alias("report"))
-    changes = before.where((F.col("report") == 1) | ~F.col("valor").eqNullSafe(F.col("earlier")))
+    before = instants.select("*", F.lag("valor").over(history).alias("earlier"))
+    changes = before.where((F.col("place") == 1) | ~F.col("valor").eqNullSafe(F.col("earlier")))
     return changes.select(
         *OBSERVATION_KEY, F.row_number().over(history).alias("version"), "valor",
         F.col("reported_at").alias("valid_from"), F.lead("reported_at").over(history).alias("valid_to"))

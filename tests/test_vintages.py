@@ -32,3 +32,8 @@ def test_the_largest_of_several_values_at_one_instant_counts(spark):
 def test_reports_without_a_series_or_date_are_left_out(spark):
     rows = [(None, "E1", DAY, 1.0, at(3)), ("m2", "E1", None, 1.0, at(3))]
     assert value_vintages(spark.createDataFrame(rows, SCHEMA)).count() == 0
+
+
+def test_reports_are_shuffled_once(spark):
+    plan = value_vintages(spark.createDataFrame([("m2", "E1", DAY, 1.0, at(3))], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
