@@ -50,7 +50,7 @@ def quote_deliveries(bodies: DataFrame, load_runs: DataFrame) -> DataFrame:
 def append_first_deliveries(table: ObservationStore, log: DataFrame) -> None:
     """Append each key's rows from its earliest-fetched response, where the table holds none, as one segment."""
     segment = lambda batch: f"{SEGMENT_PREFIX}{batch:012d}"
-    size, low, high, newest = log.agg(F.count(F.lit(1)), F.min("fecha"), F.max("fecha"), F.max(BATCH_COLUMN)).first()
+    size, low, high, newest, series = log.agg(F.count(F.lit(1)), F.min("fecha"), F.max("fecha"), F.max(BATCH_COLUMN), F.collect_set("variable")).first()
     if not size:
         return
     segments = log.sparkSession.read.schema(SEGMENTED).parquet(table.path).where(F.col(SEGMENT_COLUMN).startswith(SEGMENT_PREFIX))
@@ -59,7 +59,8 @@ def append_first_deliveries(table: ObservationStore, log: DataFrame) -> None:
         return
     appended_before = -1 if last is None else int(last.removeprefix(SEGMENT_PREFIX))
     waiting = log.where(F.col("fecha").isNotNull() | (F.col(BATCH_COLUMN) > appended_before))
-    unseen = store.unseen_rows(waiting, table.read(log.sparkSession), size, (low, high))
+    comparable = table.read(log.sparkSession).where(F.col("variable").isin(series))  # at most the names in the catalog
+    unseen = store.unseen_rows(waiting, comparable, size, (low, high))
     new = store.checkpointed(store.first_reports(unseen, "body_id", "fetched_at").select(*OBSERVATION_COLUMNS))
     if not new.isEmpty():
         table.write_segment(new, segment(newest))

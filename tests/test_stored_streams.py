@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from macroseries.operators import store
 from macroseries.plans import loads, marts, streams
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -61,3 +62,15 @@ def test_previews_are_empty_without_a_completed_run(spark, tmp_path):
         (table.limit(0) if name == "load_runs" else table).write.parquet(f"{tmp_path}/{name}.parquet")
     assert loads.unseen_observations(spark, str(tmp_path)).count() == 0
     assert loads.revision_report(spark, str(tmp_path)).count() == 0
+
+
+def test_deliveries_are_compared_with_stored_rows_of_their_own_series(spark, monkeypatch):
+    compared, unseen_rows = [], store.unseen_rows
+
+    def noted(batch, stored, *limits):
+        compared.extend(row["variable"] for row in stored.select("variable").distinct().collect())
+        return unseen_rows(batch, stored, *limits)
+
+    monkeypatch.setattr(store, "unseen_rows", noted)
+    assert streams.streaming_quote_ingest(spark, f"{DATA}/sf0.001").count() > 0
+    assert compared == ["dolar_blue"]
