@@ -56,11 +56,13 @@ def write_mart(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
     With ``only_touched_buckets`` the write replaces just the buckets present
     in ``df`` (dynamic partition overwrite), for a table built in the same run;
     otherwise ``path`` must be new.
-    Rows are clustered by bucket and entity before the write, so each task
-    writes few files.
+    Rows are clustered before the write, so each task writes few files: the many
+    buckets of ``bucket_count`` hold few entities each and become one file each, while
+    the entities of a larger bucket are spread over tasks.
     """
+    together = [BUCKET_COLUMN] if buckets > DEFAULT_BUCKETS else [BUCKET_COLUMN, "entity"]
     out = (df.withColumn(BUCKET_COLUMN, entity_bucket(F.col("entity"), buckets))
-             .repartition(F.col(BUCKET_COLUMN), F.col("entity"))
+             .repartition(*together)
              .sortWithinPartitions("entity", "fecha"))
     writer = out.write.partitionBy(BUCKET_COLUMN)
     if only_touched_buckets:

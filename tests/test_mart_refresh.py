@@ -9,7 +9,7 @@ from macroseries.operators.store import ObservationStore
 from macroseries.plans import loads
 from macroseries.plans.marts import build_all_marts
 from macroseries.sources import tables
-from macroseries.sources.mart_tables import bucket_count, read_mart
+from macroseries.sources.mart_tables import bucket_count, read_mart, write_mart
 from tests.builders import observations
 from tests.oracle import data_dir
 
@@ -51,3 +51,16 @@ def test_only_buckets_of_touched_entities_are_written(spark, tmp_path):
 
 def test_buckets_grow_with_the_entities():
     assert [bucket_count(n) for n in (0, 100, 8000, 10**9)] == [16, 16, 1000, 4096]
+
+
+def test_each_of_many_small_buckets_is_one_file(spark, tmp_path):
+    rows = spark.range(200).selectExpr("concat('E', id) entity", "date'2024-01-02' fecha", "1.0 m2")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        write_mart(rows, str(tmp_path / "mart"), 25)
+    finally:
+        spark.conf.set(setting, before)
+    files = list((tmp_path / "mart").glob("*/*.parquet"))
+    assert len(files) == len({file.parent for file in files}) == 25
