@@ -24,18 +24,18 @@ def build_all_marts(spark: SparkSession, obs: DataFrame, folder: str, buckets: i
     paths = {}
     for name in mart_ops.MARTS:
         paths[name] = f"{folder}/{name}"
-        write_mart(mart_ops.MARTS[name](obs), paths[name], buckets)
+        write_mart(mart_ops.MARTS[name](obs), paths[name], buckets, gathered=name in mart_ops.GATHERED_MARTS)
     return paths
 
 
 def replace_all_marts(spark: SparkSession, obs: DataFrame, folder: str) -> dict[str, str]:
     """Build all three marts and make them the current ones of a marts folder; returns their paths."""
-    return replace_marts(spark, {name: build(obs) for name, build in mart_ops.MARTS.items()}, folder)
+    return replace_marts(spark, {name: build(obs) for name, build in mart_ops.MARTS.items()}, folder, mart_ops.GATHERED_MARTS)
 
 
 def _mart_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = kept_dir(spark, "marts", data_dir)
-    replace_marts(spark, {name: mart_ops.MARTS[name](tables.observations(spark, data_dir))}, folder)
+    replace_marts(spark, {name: mart_ops.MARTS[name](tables.observations(spark, data_dir))}, folder, mart_ops.GATHERED_MARTS)
     return current_mart(spark, folder, name).orderBy("entity", "fecha")
 
 

@@ -17,6 +17,7 @@ Old builds are not removed, as running jobs may still read them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +51,7 @@ def mart_schema(spark: SparkSession, name: str) -> T.StructType:
 
 
 def write_mart(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
-               only_touched_buckets: bool = False) -> None:
+               only_touched_buckets: bool = False, gathered: bool = False) -> None:
     """Write a mart table.
 
     With ``only_touched_buckets`` the write replaces just the buckets present
@@ -58,13 +59,15 @@ def write_mart(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
     otherwise ``path`` must be new.
     Rows are clustered before the write, so each task writes few files: the many
     buckets of ``bucket_count`` hold few entities each and become one file each, while
-    the entities of a larger bucket are spread over tasks.
+    the entities of a larger bucket are spread over tasks. ``gathered`` says that ``df``
+    has each entity's rows in one task already; larger buckets are then not shuffled again.
     """
-    together = [BUCKET_COLUMN] if buckets > DEFAULT_BUCKETS else [BUCKET_COLUMN, "entity"]
-    out = (df.withColumn(BUCKET_COLUMN, entity_bucket(F.col("entity"), buckets))
-             .repartition(*together)
-             .sortWithinPartitions("entity", "fecha"))
-    writer = out.write.partitionBy(BUCKET_COLUMN)
+    out = df.withColumn(BUCKET_COLUMN, entity_bucket(F.col("entity"), buckets))
+    if buckets > DEFAULT_BUCKETS:
+        out = out.repartition(BUCKET_COLUMN)
+    elif not gathered:
+        out = out.repartition(BUCKET_COLUMN, "entity")
+    writer = out.sortWithinPartitions(BUCKET_COLUMN, "entity", "fecha").write.partitionBy(BUCKET_COLUMN)
     if only_touched_buckets:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -76,12 +79,15 @@ def read_mart(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop(BUCKET_COLUMN)
 
 
-def replace_marts(spark: SparkSession, marts: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Make ``marts``, by name, the current ones of a marts folder; returns the paths of the new builds."""
+def replace_marts(spark: SparkSession, marts: dict[str, DataFrame], folder: str, gathered: Collection[str] = ()) -> dict[str, str]:
+    """Make ``marts``, by name, the current ones of a marts folder; returns the paths of the new builds.
+
+    For those named in ``gathered`` see ``write_mart``.
+    """
     build = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     paths = {name: f"{folder}/{name}/{BUILD_COLUMN}={build}" for name in marts}
     for name, df in marts.items():
-        write_mart(df, paths[name])
+        write_mart(df, paths[name], gathered=name in gathered)
     log = spark.createDataFrame([(name, build) for name in marts], BUILD_LOG)
     log.coalesce(1).write.mode("append").parquet(f"{folder}/builds")  # one file: all marts change together
     return paths

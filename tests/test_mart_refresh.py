@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from macroseries.operators.marts import MARTS
@@ -64,3 +65,30 @@ def test_each_of_many_small_buckets_is_one_file(spark, tmp_path):
         spark.conf.set(setting, before)
     files = list((tmp_path / "mart").glob("*/*.parquet"))
     assert len(files) == len({file.parent for file in files}) == 25
+
+
+def jobs_of(spark, action, name):
+    """How many jobs ``action`` starts; each shuffle is one."""
+    context = spark.sparkContext
+    context.setJobGroup(name, name)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(name))
+
+
+def test_marts_with_growth_are_written_without_another_shuffle(spark, tmp_path):
+    obs = tables.observations(spark, data_dir("sf0.001"))
+    computed = sum(jobs_of(spark, MARTS[m](obs).write.format("noop").mode("overwrite").save, f"compute-{m}") for m in MARTS)
+    written = jobs_of(spark, lambda: build_all_marts(spark, obs, str(tmp_path)), "write-marts")
+    assert written == computed + 1  # the exchange-rate gap looks back at no rows, so it is gathered for its files
+
+
+def test_each_entity_lies_in_one_file_by_date(spark, tmp_path):
+    obs = tables.observations(spark, data_dir("sf0.001"))
+    for path in build_all_marts(spark, obs, str(tmp_path)).values():
+        files = [[(r["entity"], r["fecha"]) for r in pq.ParquetFile(file).read(["entity", "fecha"]).to_pylist()] for file in Path(path).glob("*/*.parquet")]
+        assert files and all(rows == sorted(rows) for rows in files)
+        entities = [entity for rows in files for entity in {entity for entity, _ in rows}]
+        assert len(entities) == len(set(entities))
