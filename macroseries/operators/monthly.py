@@ -6,6 +6,8 @@ row changes nothing. Windows run within an entity over one row per date or month
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from macroseries import catalog
 from macroseries.functions import add_left_to_right, pct_change, ratio, share_of_total
 from macroseries.functions.numeric import round2
 from macroseries.operators import marts
-from macroseries.operators.series import dated, lag_rows, pivot_max, select_series_set, without_nan
+from macroseries.operators.series import DEFAULT_KEYS, dated, lag_rows, pivot_max, select_series_set, without_nan
 
 #: The daily readings of the bulletin.
 READINGS = ("fx_gap_pct", "money_multiplier", "foreign_credit_pct")
@@ -24,18 +26,18 @@ def month(fecha: str = "fecha") -> Column:
     return F.trunc(fecha, "month")
 
 
-def daily_readings(obs: DataFrame) -> DataFrame:
+def daily_readings(obs: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Per entity and date: exchange-rate gap, money multiplier and share of foreign-currency credit.
 
     All three come from one grouped pass over the stored rows. A reading is NULL
     where one of its values is missing or its divisor is 0; dates with none are left out.
     """
     single = (catalog.PARALLEL_RATE, catalog.OFFICIAL_RATE, catalog.M2, catalog.MONETARY_BASE, catalog.CREDIT_TOTAL)
-    wide = pivot_max(obs, [(name, name) for name in single] + list(catalog.CREDIT_COMPONENTS))
+    wide = pivot_max(obs, [(name, name) for name in single] + list(catalog.CREDIT_COMPONENTS), keys)
     blue, official, m2, base, total = (F.col(name) for name in single)
     domestic = add_left_to_right(F.col(alias) for _, alias in catalog.CREDIT_COMPONENTS)
     values = (pct_change(blue, official), ratio(m2, base), share_of_total(total - domestic, total))
-    rows = wide.select("entity", "fecha", *[value.alias(name) for value, name in zip(values, READINGS)])
+    rows = wide.select(*keys, "fecha", *[value.alias(name) for value, name in zip(values, READINGS)])
     return rows.where(F.coalesce(*READINGS).isNotNull())
 
 

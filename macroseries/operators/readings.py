@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from macroseries.operators.monthly import READINGS, daily_readings
 from macroseries.operators.series import without_nan
+from macroseries.operators.store import checkpointed
 from macroseries.schemas import OBSERVATION_KEY
 
+#: The column of ``first_and_latest_values`` that holds the values of each edition.
+EDITIONS = {"first": "first_valor", "latest": "valor"}
+#: At most so many dates with revised values are broadcast.
+BROADCAST_DATES = 1_000_000
+
 
 def indicator_standing(obs: DataFrame) -> DataFrame:
     """Each entity's latest reading of every indicator, and its place among the earlier ones.
@@ -40,17 +46,19 @@ def first_and_latest_values(versions: DataFrame) -> DataFrame:
         F.max_by("valor", F.when(F.col("valor").isNotNull(), F.col("version"))).alias("valor"))
 
 
-def changed_readings(values: DataFrame) -> DataFrame:
+def changed_readings(values: DataFrame, broadcast_dates: int = BROADCAST_DATES) -> DataFrame:
     """The readings that differ between first and latest values, as one row per entity, date and indicator.
 
     ``values`` has the columns of ``first_and_latest_values``. Only dates with a
-    revised value are computed; all others read the same from both.
+    revised value are computed; all others read the same from both. Up to
+    ``broadcast_dates`` such dates are broadcast, so the other values are not shuffled.
     """
-    revised = values.where(~F.col("first_valor").eqNullSafe(F.col("valor"))).select("entity", "fecha").distinct()
-    touched = values.join(revised, ["entity", "fecha"], "left_semi")
-    readings = lambda column, name: daily_readings(touched.select("variable", "entity", "fecha", F.col(column).alias("valor"))).select(
-        "entity", "fecha", F.struct(*READINGS).alias(name))
-    both = readings("first_valor", "first").join(readings("valor", "latest"), ["entity", "fecha"], "full")
-    rows = [F.struct(F.lit(name).alias("indicator"), F.col("first")[name].alias("first_reading"), F.col("latest")[name].alias("latest_reading"))
-            for name in READINGS]
-    return both.select("entity", "fecha", F.inline(F.array(*rows))).where(~F.col("first_reading").eqNullSafe(F.col("latest_reading")))
+    revised = checkpointed(values.where(~F.col("first_valor").eqNullSafe(F.col("valor"))).select("entity", "fecha").distinct())
+    if revised.count() <= broadcast_dates:
+        revised = F.broadcast(revised)
+    editions = F.array(*[F.struct(F.lit(edition).alias("edition"), F.col(column).alias("valor")) for edition, column in EDITIONS.items()])
+    touched = values.join(revised, ["entity", "fecha"], "left_semi").select("variable", "entity", "fecha", F.inline(editions))
+    of = lambda edition, name: F.max(F.when(F.col("edition") == edition, F.col(name))).alias(f"{edition}_reading")
+    both = daily_readings(touched, ("entity", "edition")).groupBy("entity", "fecha").agg(
+        *[F.struct(F.lit(name).alias("indicator"), *[of(edition, name) for edition in EDITIONS]).alias(name) for name in READINGS])
+    return both.select("entity", "fecha", F.inline(F.array(*READINGS))).where(~F.col("first_reading").eqNullSafe(F.col("latest_reading")))

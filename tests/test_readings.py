@@ -34,3 +34,15 @@ def test_revisions_change_readings_and_missing_reports_do_not_erase_values(spark
     changed = readings.changed_readings(readings.first_and_latest_values(versions))
     assert [tuple(r) for r in changed.orderBy("fecha").collect()] == [
         ("E1", day, "money_multiplier", 3.0, 4.0), ("E1", other, "money_multiplier", None, 2.0)]
+
+
+def test_values_are_read_once_for_both_editions_and_broadcasting_dates_changes_nothing(spark):
+    day, other = d("2024-01-02"), d("2024-01-03")
+    rows = [("m2", "E1", day, 6.0, 8.0), ("base_monetaria", "E1", day, 2.0, 2.0), ("m2", "E1", other, 6.0, 6.0), ("base_monetaria", "E1", other, None, 3.0)]
+    values = spark.createDataFrame(rows, "variable string, entity string, fecha date, first_valor double, valor double")
+    for broadcast_dates in (0, 2):
+        changed = readings.changed_readings(values, broadcast_dates)
+        plan = changed._jdf.queryExecution().executedPlan().toString()
+        assert len([line for line in plan.splitlines() if "Scan" in line and "variable" in line]) == 1
+        assert [tuple(r) for r in changed.orderBy("fecha").collect()] == [
+            ("E1", day, "money_multiplier", 3.0, 4.0), ("E1", other, "money_multiplier", None, 2.0)]
