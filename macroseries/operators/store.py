@@ -106,7 +106,9 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, batch_rows: int | None = No
     Parquet scan. When the batch has at most ``broadcast_rows`` rows, its keys
     are broadcast and the stored table is semi-joined where it is read, which
     avoids shuffling the table; the few stored keys that match then anti-join
-    the batch. Larger batches use a shuffled anti-join.
+    the batch. For larger batches both sides are shuffled, and stored keys are looked
+    up among the batch's, so the table is never sorted. A batch of unknown size
+    is computed only once, by a plain anti-join.
     """
     keys = list(OBSERVATION_KEY)
     if date_range is not None:
@@ -116,9 +118,12 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, batch_rows: int | None = No
         else:
             stored = stored.where(F.col("fecha").between(F.lit(low), F.lit(high)))
     stored_keys = stored.select(*keys)
-    if batch_rows is not None and batch_rows <= broadcast_rows:
-        batch_keys = batch.select(*keys).where(F.col("fecha").isNotNull()).distinct()
-        stored_keys = (stored_keys.join(F.broadcast(batch_keys), keys, "left_semi").distinct())
+    if batch_rows is not None:
+        batch_keys = batch.select(*keys).where(F.col("fecha").isNotNull())
+        if batch_rows <= broadcast_rows:
+            stored_keys = stored_keys.join(F.broadcast(batch_keys.distinct()), keys, "left_semi").distinct()
+        else:
+            stored_keys = stored_keys.join(batch_keys.hint("shuffle_hash"), keys, "left_semi").hint("shuffle_hash")
     return batch.join(stored_keys, keys, "left_anti")
 
 

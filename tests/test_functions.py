@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from macroseries.functions import pct_change, ratio, round2, share_of_total
 from macroseries.functions.dates import iso_text, lookback_start_date, quote_cutoff
+from macroseries.functions.numeric import round_half_away
 
 
 def test_round2_scales_before_rounding(spark):
@@ -16,6 +17,14 @@ def test_round2_scales_before_rounding(spark):
     assert str(got[3]) == "0.0"
 
 
+def test_round2_does_not_go_through_text_and_rounds_like_round(spark):
+    edges = [0.5, 1.5, 2.5, 0.49999999999999994, 4503599627370495.5, 9007199254740993.0, 1e300, 0.0, float("inf"), float("nan")]
+    df = spark.createDataFrame([(sign * x,) for x in edges for sign in (1, -1)] + [(None,)], "x double")
+    rows = df.select(round_half_away(F.col("x")), F.round("x", 0) + 0.0).collect()
+    assert [str(r[0]) for r in rows] == [str(r[1]) for r in rows]
+    assert "round(" not in df.select(round2(F.col("x")))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_growth_and_ratios_guard_zero_and_null(spark):
     df = spark.createDataFrame([(1000.0, 800.0), (800.0, 810.0), (1000.0, 0.0), (None, 5.0)],
                                "x double, base double")

@@ -53,6 +53,17 @@ def test_shuffled_anti_join_agrees_with_broadcast_probe(spark, tmp_path):
     assert sorted(map(tuple, probe.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
 
 
+def test_a_large_batch_is_compared_without_sorting_the_table(spark, tmp_path):
+    table = _table(spark, tmp_path, observations(spark, [("m2", "2024-01-01", 100.0)]))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small tables would be broadcast otherwise
+    try:
+        plan = store.unseen_rows(_batch(spark), table.read(spark), batch_rows=6, broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_empty_batch_writes_nothing(spark, tmp_path):
     table = _table(spark, tmp_path)
     result = store.append_unseen(spark, table, _batch(spark).where(F.lit(False)))
