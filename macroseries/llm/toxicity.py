@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.llm.tables import map_batches, read_table, stored
-from macroseries.llm.words import LOWER, SPACE, Slice, find_words, slices, span_hashes
+from macroseries.llm.words import LOWER, SPACE, Slice, find_words, slices, span_hashes, split
 from macroseries.session import ship_package
 
 #: Insults and slurs of everyday language, in the languages of the corpus.
@@ -41,6 +41,8 @@ SAMPLE = 12_000
 LEARNED, MIN_TOXIC, LIFT = 400, 4, 3.0
 #: Words between an insult and a second-person word that count as close.
 CLOSE = 4
+#: Bytes of text in which signs between letters are looked for at once; the ends of a text are judged with the texts beside it.
+SIGN_BYTES = 4 << 20
 #: Documents with at least this score are toxic.
 THRESHOLD = 0.3
 
@@ -71,6 +73,14 @@ def letter_words(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 def text_features(part: Slice, learned: np.ndarray) -> np.ndarray:
     """One row of features for each document of a slice; all zero for an empty text."""
+    data = part.data
+    inner = np.zeros(len(data), bool)
+    inner[1:-1] = ~LETTER[data[1:-1]] & (data[1:-1] > 32) & LETTER[data[:-2]] & LETTER[data[2:]]
+    return np.concatenate([_features(own, inner[part.offsets[own.first]:part.offsets[own.first + len(own)]], learned) for own in split(part)])
+
+
+def _features(part: Slice, inner: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """The features of a small slice, of which ``inner`` marks the signs between letters."""
     n, data = len(part), part.data
     hashes, document = letter_words(part)
     listed = _among(hashes, _hash_words(INSULTS))
@@ -95,8 +105,6 @@ def text_features(part: Slice, learned: np.ndarray) -> np.ndarray:
     count = lambda rows: np.bincount(rows, minlength=n)
     words, length = np.maximum(count(document), 1), np.maximum(np.diff(part.offsets), 1)
     visible = data > 32
-    inner = np.zeros(len(data), bool)
-    inner[1:-1] = ~LETTER[data[1:-1]] & visible[1:-1] & LETTER[data[:-2]] & LETTER[data[2:]]
     insults, learned_hits, hidden = count(document[listed]), count(document[suspect]), count(spelled_in[respelled])
     return np.stack([
         insults / words, np.minimum(insults, 20), learned_hits / words, np.minimum(learned_hits, 20),
@@ -109,7 +117,7 @@ def features_of(text: Column, learned: np.ndarray) -> Column:
     """The features of a text column as an array."""
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        rows = np.concatenate([text_features(part, learned) for part in slices(texts)])
+        rows = np.concatenate([text_features(part, learned) for part in slices(texts, SIGN_BYTES)])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
     return features(text)
 
